@@ -22,6 +22,7 @@ from mercato.functions.buckets import falling_score, rising_score, validate_cuts
 from mercato.functions.numeric import money, ratio_half_up
 from mercato.functions.timefns import calendar_days, date_literal, elapsed_days, ts_literal
 from mercato.operators import ranking
+from mercato.session import materialize
 from mercato.sources.tables import Tables
 
 EXCLUDED_STATUSES = ("canceled", "unavailable")
@@ -121,7 +122,7 @@ def rfm_percent_ranks(t: Tables, as_of: dt.date = RECENCY_AS_OF,
                       excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """``rfm_recency`` plus percent ranks (2 dp) oriented so that higher is better:
     fewer recency days, more orders, more money.  NULL money ranks lowest."""
-    base = rfm_recency(t, as_of, excluded)
+    base = materialize(rfm_recency(t, as_of, excluded))
     ranked = ranking.with_percent_ranks(
         base, PERSON, [("recency_days", "r_rank", True), ("frequency", "f_rank", False),
                        ("monetary", "m_rank", False)], places=2)
@@ -132,8 +133,9 @@ def rfm_percent_ranks(t: Tables, as_of: dt.date = RECENCY_AS_OF,
 def frequency_cume_dist(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Per known person, valid orders with a typed payment and the share of
     persons with at most that many (2 dp)."""
-    metrics = person_metrics(person_orders(t, "type", known_only=True, excluded=excluded))
-    ranked = ranking.with_cume_dist(metrics.select(PERSON, "frequency"), "frequency", "f_ratio", places=2)
+    metrics = materialize(person_metrics(person_orders(t, "type", known_only=True, excluded=excluded))
+                          .select(PERSON, "frequency"))
+    ranked = ranking.with_cume_dist(metrics, "frequency", "f_ratio", places=2)
     return ranked.select(PERSON, "frequency", "f_ratio")
 
 
@@ -157,7 +159,7 @@ def monetary_quartiles(t: Tables, probabilities: Sequence[str] = ("0.25", "0.5",
     A quartile is the largest value whose unrounded percent rank is at most p,
     i.e. the sorted value at position floor(p * (n - 1)); NULL money sorts first.
     """
-    ranks = ranking.value_ranks(rfm_base(t, excluded).select("monetary"), "monetary")
+    ranks = ranking.value_ranks(materialize(rfm_base(t, excluded).select("monetary")), "monetary")
     n_minus_1 = F.col(ranking.TOTAL) - 1
     quartiles = [
         F.max(F.when(F.col("monetary").isNotNull()

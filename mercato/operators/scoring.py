@@ -17,6 +17,7 @@ from mercato.functions.buckets import GRADE_LABELS, grade_of
 from mercato.functions.numeric import cents, money, ratio_half_up
 from mercato.operators import ranking
 from mercato.operators.rfm import PERSON
+from mercato.session import materialize
 
 DIMENSIONS = ("r", "f", "m")
 FIXED_WEIGHTS = (Decimal("0.22"), Decimal("0.55"), Decimal("0.23"))   # recency, frequency, monetary
@@ -122,7 +123,7 @@ def score_grid(scores: DataFrame) -> DataFrame:
 
 def score_rank_cutoffs(weighted: DataFrame) -> DataFrame:
     """Per distinct percent rank (2 dp) of ``total_score``, the highest score holding it."""
-    ranks = ranking.value_ranks(weighted.select("total_score"), "total_score")
+    ranks = ranking.value_ranks(materialize(weighted.select("total_score")), "total_score")
     return (ranks.where(F.col("total_score").isNotNull())
             .select(ranking.percent_rank_of(F.col(ranking.ROWS_BEFORE), 2).alias("total_rank"), "total_score")
             .groupBy("total_rank").agg(F.max("total_score").alias("total_score")))

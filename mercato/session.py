@@ -77,3 +77,19 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one narrow intermediate (such as the per-person metrics) feeds
+    several branches of a plan: each branch then reads the checkpointed rows
+    from the shared folder instead of recomputing the joins over the raw
+    tables, and a lost executor re-reads them instead of re-running the
+    lineage.
+    """
+    from pyspark.sql import DataFrame  # local import keeps this module light
+
+    assert isinstance(df, DataFrame)
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
