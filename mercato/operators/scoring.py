@@ -174,3 +174,35 @@ __all__ = [
     "score_grid", "score_rank_cutoffs", "graded", "grade_summary", "choose_grade_cuts", "PERSON",
     "FIXED_WEIGHTS", "GRADE_CUTS", "money",
 ]
+
+
+def grade_from_metrics(last_purchase: Column, frequency: Column, monetary: Column, as_of,
+                       weights=FIXED_WEIGHTS, grade_cuts: Sequence = GRADE_CUTS) -> Column:
+    """The grade of raw metrics scored as of ``as_of`` with fixed cuts and weights.
+
+    Lets several scorings of the same persons be graded side by side in one
+    row instead of joining separately scored frames.
+    """
+    from mercato.functions.buckets import falling_score, rising_score
+    from mercato.functions.timefns import elapsed_days, ts_literal
+    from mercato.operators.rfm import F_CUTS, M_CUTS, R_CUTS
+
+    r = falling_score(elapsed_days(last_purchase, ts_literal(as_of)), R_CUTS)
+    f = rising_score(frequency, F_CUTS)
+    m = rising_score(monetary, M_CUTS)
+    wr, wf, wm = (F.lit(Decimal(str(w))) for w in weights)
+    total = F.round(r * wr + f * wf + m * wm, 2).cast("decimal(10,2)")
+    return grade_of(total, grade_cuts)
+
+
+def grade_customers(scores: DataFrame, grade_cuts: Sequence = GRADE_CUTS) -> tuple[DataFrame, DataFrame]:
+    """Weights derived from the scores' own contribution effects, and every
+    person graded with them: ``(weights, graded)``.
+
+    ``weights`` is one row; the graded frame reads it through scalar
+    subqueries, so no join is needed.
+    """
+    weights = contribution_weights(scores)
+    weighted = weighted_scores(scores, weights)
+    graded_rows = graded(weighted, grade_cuts).select(PERSON, "r_score", "f_score", "m_score", "total_score", "grade")
+    return weights, graded_rows
