@@ -202,7 +202,8 @@ def grade_customers(scores: DataFrame, grade_cuts: Sequence = GRADE_CUTS) -> tup
     ``weights`` is one row; the graded frame reads it through scalar
     subqueries, so no join is needed.
     """
-    weights = contribution_weights(scores)
+    # Computed once; the graded rows read the single row through scalar subqueries.
+    weights = materialize(contribution_weights(scores))
     weighted = weighted_scores(scores, weights)
     graded_rows = graded(weighted, grade_cuts).select(PERSON, "r_score", "f_score", "m_score", "total_score", "grade")
     return weights, graded_rows

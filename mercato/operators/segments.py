@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.rfm import PERSON
+from mercato.session import materialize
 
 
 def kmeans_segments(scores: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Per person: the three metrics, the segment (0..k-1) and the distance to its centre."""
-    features = scores.select(PERSON, "recency_days", "frequency", "monetary",
+    # k-means reads its input once per iteration: materialise the features once
+    # instead of re-running the scoring plan every time.
+    features = materialize(scores.select(PERSON, "recency_days", "frequency", "monetary",
                              F.col("recency_days").cast("double").alias("_r"),
                              F.col("frequency").cast("double").alias("_f"),
-                             F.col("monetary").cast("double").alias("_m"))
+                             F.col("monetary").cast("double").alias("_m")))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from mercato.functions.timefns import month_start, ts_literal
 from mercato.operators import conform, scoring
 from mercato.operators.incremental import METRIC_COLUMNS, merge_person_metrics
-from mercato.operators.rfm import person_metrics, person_orders, rfm_scores
-from mercato.session import new_run_folder, path_join
+from mercato.operators.rfm import PERSON, paid_per_order, person_metrics, person_orders, rfm_scores, valid_orders
+from mercato.session import materialize, new_run_folder, path_join
 from mercato.sources.tables import Tables, clean_orders, load_tables, read_table
 
 SCORES_VIEW = "scored_customers"
@@ -99,7 +99,7 @@ def run_grading(scored: DataFrame, folder: str) -> DataFrame:
     """Derive weights from ``scored``, write them as a one-row table, grade
     every person with them and write the graded table."""
     spark = scored.sparkSession
-    weights, _ = scoring.grade_customers(scored)
+    weights = scoring.contribution_weights(scored)
     weights_path, graded_path = path_join(folder, "weights"), path_join(folder, "graded_customers")
     weights.coalesce(1).write.parquet(weights_path)
     written = spark.read.parquet(weights_path)
@@ -129,7 +129,7 @@ def order_batches(raw_orders: DataFrame) -> list[str]:
     return sorted(r["m"] for r in months.collect() if r["m"] is not None)
 
 
-def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str) -> DataFrame:
+def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str, paid: DataFrame | None = None) -> DataFrame:
     """Person metrics of the orders purchased in month ``batch``.
 
     The month filter is applied to the raw rows, before de-duplication: every
@@ -141,7 +141,11 @@ def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str) -> DataFrame:
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     ts = F.col("order_purchase_timestamp")
     rows = raw_orders.where((ts >= ts_literal(start)) & (ts < ts_literal(end)))
-    return person_metrics(person_orders(t.with_orders(clean_orders(rows)), "value", known_only=False))
+    orders = valid_orders(clean_orders(rows)).select("order_id", "customer_id", "order_purchase_timestamp")
+    paid = paid if paid is not None else paid_per_order(t.payments, "value")
+    with_person = (orders.join(paid, "order_id", "inner")
+                   .join(t.customers.select("customer_id", PERSON), "customer_id", "left"))
+    return person_metrics(with_person)
 
 
 def merge_batches(spark: SparkSession, root: str, state: str, max_batches: int | None = None) -> DataFrame:
@@ -155,6 +159,8 @@ def merge_batches(spark: SparkSession, root: str, state: str, max_batches: int |
     t = load_tables(spark, root)
     raw_orders = read_table(spark, root, "shop_orders")
     applied = _applied_batches(spark, state)
+    # Payments do not change between batches: sum them per order once, not once per batch.
+    paid = materialize(paid_per_order(t.payments, "value"))
     current = spark.read.parquet(path_join(state, "versions", applied[-1])) if applied else None
     done = 0
     for batch in order_batches(raw_orders):
@@ -162,7 +168,7 @@ def merge_batches(spark: SparkSession, root: str, state: str, max_batches: int |
             continue
         if max_batches is not None and done >= max_batches:
             break
-        metrics = batch_metrics(t, raw_orders, batch)
+        metrics = batch_metrics(t, raw_orders, batch, paid)
         merged = metrics if current is None else merge_person_metrics(current, metrics)
         version = path_join(state, "versions", batch)
         merged.select(*METRIC_COLUMNS).write.mode("errorifexists").parquet(version)
