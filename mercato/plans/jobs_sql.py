@@ -53,17 +53,3 @@ GROUP BY c.customer_unique_id
 """
 
 RFM_INCREMENTAL_MERGE_SQL = PERSON_METRICS_SQL
-STREAMING_PERSON_METRICS_SQL = PERSON_METRICS_SQL
-STREAMING_ORDERS_UPSERT_SQL = CONFORM_ORDERS_SQL
-
-STREAMING_MONTHLY_ORDERS_SQL = with_clean() + """
-SELECT strftime(order_purchase_timestamp, '%Y-%m') AS month, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
-FROM valid_orders GROUP BY 1
-"""
-
-STREAMING_DAILY_CATEGORY_SALES_SQL = with_clean() + """
-SELECT CAST(i.shipping_limit_date AS DATE) AS day, p.product_category_name AS category,
-       CAST(count(*) AS BIGINT) AS units, CAST(sum(i.price) AS DECIMAL(38,2)) AS sales
-FROM items_c i JOIN products p ON p.product_id = i.product_id
-GROUP BY 1, 2
-"""

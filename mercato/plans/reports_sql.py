@@ -108,8 +108,6 @@ ORDER BY period
 REVIEW_MIX_MONTHLY_SQL = _review_mix("%y-%m", "LIMIT 12")
 REVIEW_MIX_MONTHLY_AS_WRITTEN_SQL = _review_mix("%y-%m", "LIMIT 12", as_written=True)
 REVIEW_MIX_YEARLY_SQL = _review_mix("%Y", "")
-STREAMING_REVIEW_MIX_SQL = _review_mix("%y-%m", "", year_filter=False)
-
 CATEGORY_GROWTH_SQL = with_clean("""
 tuples AS (
     SELECT DISTINCT pr.product_category_name AS category, o.order_id, year(o.order_purchase_timestamp) AS yr,
