@@ -16,6 +16,7 @@ from mercato.functions.timefns import (calendar_days, elapsed_days, epoch_micros
 from mercato.operators import scoring
 from mercato.operators.rfm import (EXCLUDED_STATUSES, F_CUTS, M_CUTS, PERSON, R_CUTS, person_orders,
                                    rfm_scores, valid_orders)
+from mercato.session import broadcast_if_small
 from mercato.sources.tables import Tables
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -164,9 +165,9 @@ def category_monthly_sales(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSE
     per_order_product = (t.items.join(orders, "order_id", "inner")
                          .groupBy("order_id", "month", "product_id")
                          .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("sales")))
-    # The lookup is a fixed list of a few dozen names: always broadcast.
-    names = F.broadcast(t.category_names.select(F.col("product_category_name").alias("_clean"),
-                                                "product_category_name_english"))
+    # The lookup lists a few dozen names; it is broadcast only after its size is checked.
+    names = broadcast_if_small(t.category_names.select(F.col("product_category_name").alias("_clean"),
+                                                       "product_category_name_english"))
     products = (t.products.select("product_id", clean_code("product_category_name").alias("_clean"))
                 .join(names, "_clean", "left")
                 .select("product_id", F.coalesce("product_category_name_english", "_clean").alias("category")))

@@ -93,3 +93,15 @@ def materialize(df):
     assert isinstance(df, DataFrame)
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df, max_rows: int = 100_000):
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else
+    ``df`` unchanged, so the join falls back to a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
+    lookup table and bounded for one that turned out to be large.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
