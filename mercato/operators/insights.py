@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.buckets import falling_score, rising_score
 from mercato.functions.cleaning import clean_code, clean_state
-from mercato.functions.numeric import money, ratio_half_up
+from mercato.functions.numeric import money, percent_half_up, ratio_half_up
 from mercato.functions.timefns import (calendar_days, elapsed_days, epoch_micros, month_label,
                                        month_start, month_starts, ts_literal)
 from mercato.operators import scoring
@@ -156,6 +156,17 @@ def payment_mix_monthly(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSES)
                           ratio_half_up(F.col("_inst"), F.col("_n_inst"), 2).alias("avg_installments"))
 
 
+def named_products(t: Tables) -> DataFrame:
+    """Per product: its category as an English name, or as the cleaned code when
+    the lookup has no name for it (NULL stays NULL)."""
+    # The lookup lists a few dozen names; it is broadcast only after its size is checked.
+    names = broadcast_if_small(t.category_names.select(F.col("product_category_name").alias("_clean"),
+                                                       "product_category_name_english"))
+    return (t.products.select("product_id", clean_code("product_category_name").alias("_clean"))
+            .join(names, "_clean", "left")
+            .select("product_id", F.coalesce("product_category_name_english", "_clean").alias("category")))
+
+
 def category_monthly_sales(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
     """Per English category name and purchase month over lines of valid orders
     whose product exists: units, distinct orders and item sales.  Category
@@ -165,13 +176,7 @@ def category_monthly_sales(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSE
     per_order_product = (t.items.join(orders, "order_id", "inner")
                          .groupBy("order_id", "month", "product_id")
                          .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("sales")))
-    # The lookup lists a few dozen names; it is broadcast only after its size is checked.
-    names = broadcast_if_small(t.category_names.select(F.col("product_category_name").alias("_clean"),
-                                                       "product_category_name_english"))
-    products = (t.products.select("product_id", clean_code("product_category_name").alias("_clean"))
-                .join(names, "_clean", "left")
-                .select("product_id", F.coalesce("product_category_name_english", "_clean").alias("category")))
-    per_order = (per_order_product.join(products, "product_id", "inner")
+    per_order = (per_order_product.join(named_products(t), "product_id", "inner")
                  .groupBy("category", "month", "order_id").agg(F.sum("units").alias("units"),
                                                                F.sum("sales").alias("sales")))
     return per_order.groupBy("category", "month").agg(
@@ -242,5 +247,37 @@ def grade_migration(t: Tables, before: dt.date = dt.date(2018, 3, 1), after: dt.
 
 
 __all__ = ["customer_360", "cohort_retention_monthly", "delivery_performance_by_state", "seller_scorecard",
-           "review_score_by_delay", "payment_mix_monthly", "category_monthly_sales", "rfm_monthly_snapshots",
-           "grade_migration", "epoch_micros"]
+           "review_score_by_delay", "payment_mix_monthly", "category_monthly_sales", "category_review_mix",
+           "named_products", "rfm_monthly_snapshots", "grade_migration", "epoch_micros"]
+
+
+def category_review_mix(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Per category (English name): the reviews of valid orders holding at least
+    one line of that category, per score 1..5, each score's percentage of the
+    distinct reviewed orders (2 dp), that order count and the mean score of the
+    scores 1..5 (2 dp).
+
+    An order with lines in several categories counts once in each of them.
+    Reviews are counted per order and the categories gathered per order
+    before the join: both sides are then grouped on ``order_id`` (the join
+    needs no further shuffle), and a category holding most orders meets only
+    partial aggregates.
+    """
+    valid = valid_orders(t.orders, excluded).select("order_id")
+    per_order = (t.reviews.join(valid, "order_id", "left_semi").groupBy("order_id")
+                 .agg(*[F.count_if(F.col("review_score") == n).alias(f"c{n}") for n in range(1, 6)]))
+    # A struct keeps the NULL category in the set; an order has only a few lines.
+    categories = (t.items.select("order_id", "product_id").join(named_products(t), "product_id", "inner")
+                  .groupBy("order_id").agg(F.collect_set(F.struct("category")).alias("_cats")))
+    per_category = (per_order.join(categories, "order_id", "inner")
+                    .select(*[f"c{n}" for n in range(1, 6)], F.explode("_cats").alias("_cat"))
+                    .groupBy(F.col("_cat.category").alias("category"))
+                    .agg(*[F.sum(f"c{n}").cast("bigint").alias(f"c{n}") for n in range(1, 6)],
+                         F.count(F.lit(1)).alias("order_count")))
+    cols = ["category"]
+    for n in range(1, 6):
+        cols += [F.col(f"c{n}").alias(f"score_{n}_count"),
+                 percent_half_up(f"c{n}", "order_count", 2).alias(f"score_{n}_pct")]
+    scored = sum((F.col(f"c{n}") for n in range(1, 6)), F.lit(0))
+    points = sum((F.col(f"c{n}") * n for n in range(1, 6)), F.lit(0))
+    return per_category.select(*cols, "order_count", ratio_half_up(points, scored, 2).alias("mean_score"))

@@ -43,6 +43,11 @@ def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return insights.category_monthly_sales(load_tables(spark, root))
 
 
+def category_review_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per English category: review score counts and shares over valid orders, and the mean score."""
+    return insights.category_review_mix(load_tables(spark, root))
+
+
 def rfm_monthly_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Persons per RFM score cell as of the first day of each month, 2017-01 to 2018-09."""
     return insights.rfm_monthly_snapshots(load_tables(spark, root))

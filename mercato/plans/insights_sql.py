@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mercato.plans.sqlparts import clean, grade_expr, ratio, scores_cte, weighted_cte, with_clean
+from mercato.plans.sqlparts import clean, grade_expr, percent, ratio, scores_cte, weighted_cte, with_clean
 
 
 def _graded_with_derived_weights() -> list[str]:
@@ -156,6 +156,30 @@ GROUP BY 1, 2
 """
 
 
+# Review score mix per English category over reviews of valid orders.
+CATEGORY_REVIEW_MIX_SQL = with_clean(f"""
+named AS (
+    SELECT pr.product_id, coalesce(cn.product_category_name_english, {clean('pr.product_category_name')}) AS category
+    FROM products pr
+    LEFT JOIN category_names cn ON cn.product_category_name = {clean('pr.product_category_name')}
+)""", """
+order_categories AS (
+    SELECT DISTINCT i.order_id, n.category FROM items_c i JOIN named n ON n.product_id = i.product_id
+)""", """
+valid_reviews AS (
+    SELECT order_id, review_score FROM reviews_c WHERE order_id IN (SELECT order_id FROM valid_orders)
+)""") + f"""
+SELECT c.category,
+       {", ".join(f"CAST(count(*) FILTER (WHERE r.review_score = {n}) AS BIGINT) AS score_{n}_count, "
+                  f"{percent(f'count(*) FILTER (WHERE r.review_score = {n})', 'count(DISTINCT r.order_id)', 2)}"
+                  f" AS score_{n}_pct" for n in range(1, 6))},
+       CAST(count(DISTINCT r.order_id) AS BIGINT) AS order_count,
+       {ratio('sum(r.review_score) FILTER (WHERE r.review_score BETWEEN 1 AND 5)',
+              'count(*) FILTER (WHERE r.review_score BETWEEN 1 AND 5)', 2)} AS mean_score
+FROM valid_reviews r JOIN order_categories c ON c.order_id = r.order_id
+GROUP BY 1
+"""
+
 def _snapshot(as_of: str) -> str:
     return scores_cte(as_of, before=True, name="s_" + as_of[:10].replace("-", "_"))
 
