@@ -5,12 +5,15 @@ all rows to a single task.  Here the same numbers come from three small steps:
 
 1. count the rows of each distinct value (a partial aggregate, so repeated
    values never travel more than once per task);
-2. place each distinct value in an order-preserving bucket — a fixed function
-   of the value, ``sign(v) * floor(ln(1 + |v|) * resolution)`` — and take the
-   running total of the bucket sizes; there are only a few thousand buckets,
-   so that window is tiny and is broadcast back;
-3. take running totals of the value counts within each bucket (one window
-   partition per bucket, processed in parallel) and add the bucket's offset.
+2. cut the distinct values into ordered ranges of about equal size with
+   ``repartitionByRange`` (which samples the values, whatever their scale or
+   spread) and take the running total of the range sizes; there is one row
+   per range, so that window is tiny and is broadcast back;
+3. take running totals of the value counts within each range (one window
+   partition per range, processed in parallel) and add the range's offset.
+
+A value that repeats a billion times is still one row of step 1, so a hot
+value cannot overload a range.
 
 The result has, per distinct value, the number of rows that sort strictly
 before it (``rows_before``), its ties (``ties``) and the total row count
@@ -26,30 +29,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_half_up
+from mercato.session import materialize
 
-_NULL_BUCKET = -(2 ** 62)
 ROWS_BEFORE, TIES, TOTAL = "rows_before", "ties", "total_rows"
 
 
-def _bucket(value: Column, resolution: int) -> Column:
-    d = value.cast("double")
-    b = F.signum(d) * F.floor(F.log1p(F.abs(d)) * F.lit(float(resolution)))
-    return F.when(value.isNull(), F.lit(_NULL_BUCKET)).otherwise(b).cast("long")
-
-
-def value_ranks(df: DataFrame, column: str, resolution: int = 32, within: str | None = None) -> DataFrame:
+def value_ranks(df: DataFrame, column: str, ranges: int | None = None, within: str | None = None) -> DataFrame:
     """One row per distinct value of ``column`` (NULL included), ascending order.
 
     With ``within``, values are ranked separately inside each value of that
-    column (for ranking several metrics in one pass).
+    column (for ranking several metrics in one pass).  ``ranges`` defaults to
+    the session's shuffle partition count.
 
     Columns: [``within``], ``column``, ``ties``, ``rows_before``, ``total_rows``.
     """
     part = [within] if within else []
-    counts = (df.groupBy(*part, column).agg(F.count(F.lit(1)).alias(TIES))
-              .withColumn("_bucket", _bucket(F.col(column), resolution)))
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in [*part, column]]
+    # The range number is the partition id after range partitioning; the
+    # checkpoint fixes it, so a retried task sees the same ranges.
+    counts = materialize(df.groupBy(*part, column).agg(F.count(F.lit(1)).alias(TIES))
+                         .repartitionByRange(ranges, *order)
+                         .withColumn("_bucket", F.spark_partition_id()))
     by_bucket = counts.groupBy(*part, "_bucket").agg(F.sum(TIES).alias("_bucket_rows"))
-    # A few thousand buckets per metric at most: these windows are tiny.
+    # One row per range and metric: these windows are tiny.
     ordered = Window.partitionBy(*part).orderBy("_bucket")
     offsets = by_bucket.select(
         *part, "_bucket",
