@@ -27,3 +27,16 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema
             yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in arrow], schema=arrow)
 
     return frame.mapInArrow(run, schema)
+
+
+def map_rows(frame: DataFrame, make: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
+    """Replace every Arrow batch by the rows of ``schema`` that ``make`` yields for it."""
+    from pyspark.sql.types import StructType
+
+    names = StructType.fromDDL(schema).names
+
+    def work(batch: pa.RecordBatch) -> dict:
+        made = list(make(batch))
+        return {name: [row[i] for row in made] for i, name in enumerate(names)}
+
+    return map_batches(frame, work, schema)

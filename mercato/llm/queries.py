@@ -6,12 +6,19 @@ digests by which two runs can be compared.
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import contamination, language, licenses, privacy
+from mercato.llm import contamination, language, licenses, privacy, tokens
+from mercato.llm.frames import map_batches
 from mercato.session import path_join
 
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path_join(root, f"{name}.parquet"))
@@ -62,3 +69,19 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         _digest(F.array_join("items", ",")).alias("items_sha256"),
                         contamination.is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+
+
+def encode_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of each document with digests of its ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the rank file; by default that of ``TOKENIZER_DIR``.
+    """
+    ranks = tokens.read_ranks(spark, path_join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
+    decoded = tokens.decode_ids(tokens.encode_texts(table(spark, root, "documents"), ranks), ranks)
+
+    def digest(batch):
+        ids = [sha256(np.array(x, dtype="<u4").tobytes()).hexdigest() for x in batch.column(1)]
+        return {"doc_id": batch.column(0), "n_tokens": [len(x) for x in batch.column(1)], "ids_sha256": ids,
+                "decoded_sha256": [sha256(x).hexdigest() for x in batch.column(2).to_pylist()]}
+
+    return map_batches(decoded, digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
