@@ -118,3 +118,23 @@ def hash_word(word: str) -> int:
 def group_min(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Minimum of each run values[first[i]:first[i + 1]]; every run must hold something."""
     return np.minimum.reduceat(values, first[:-1])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """A compressed copy of ``values``, whose bytes of equal weight stand together to pack well."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=1).compress(raw, asbytes=True)
+
+
+def unpack(packed: bytes, kind: type = np.uint8) -> np.ndarray:
+    """The array that :func:`pack` was given, of type ``kind``."""
+    size = int.from_bytes(packed[:8], "little")
+    raw = np.frombuffer(pa.Codec("zstd").decompress(packed[8:], size, asbytes=True), dtype=np.uint8)
+    return raw.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of all runs [start, start + size), one after the other."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(total)

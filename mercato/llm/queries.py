@@ -80,8 +80,9 @@ def encode_round_trip(spark: SparkSession, root: str, tokenizers: str | None = N
     decoded = tokens.decode_ids(tokens.encode_texts(table(spark, root, "documents"), ranks), ranks)
 
     def digest(batch):
-        ids = [sha256(np.array(x, dtype="<u4").tobytes()).hexdigest() for x in batch.column(1)]
-        return {"doc_id": batch.column(0), "n_tokens": [len(x) for x in batch.column(1)], "ids_sha256": ids,
+        ids = [np.ascontiguousarray(x, dtype="<u4") for x in tokens.id_lists(batch.column(1))]
+        return {"doc_id": batch.column(0), "n_tokens": [len(x) for x in ids],
+                "ids_sha256": [sha256(x).hexdigest() for x in ids],
                 "decoded_sha256": [sha256(x).hexdigest() for x in batch.column(2).to_pylist()]}
 
     return map_batches(decoded, digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

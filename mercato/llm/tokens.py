@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding over a global table of distinct words.
 
-Each text is cut into words: a run of white space with the run of other
-characters after it.  The split pattern of byte-level BPE never joins characters
+Each text is cut into words: white space with the other characters after it.  The split pattern of byte-level BPE never joins characters
 across such a cut, so a text's ids are those of its words in order.  Texts are
 handled in blocks.  A block notes its distinct words and, for every position,
 which of them stands there.  The words are shuffled so that equal ones meet and
@@ -12,25 +11,26 @@ place by position.
 from __future__ import annotations
 
 import base64
-import re
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.arrays import slices, utf8_buffer
+from mercato.llm.arrays import gather, pack, prefix_hashes, slices, span_hashes, unpack, utf8_buffer
 from mercato.llm.frames import document_texts, map_batches, map_rows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20  # text of a block, unless a single text is longer
 
-# Unicode white space
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Characters of Unicode white space beyond ASCII, in UTF-8
+_WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                "\u2028\u2029\u202f\u205f\u3000"]
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -39,18 +39,55 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
 
-def _cut(column: pa.Array) -> Iterator[tuple[bytes, int, int, list[str], np.ndarray, list[int]]]:
-    """For each block of texts: key, first and last text, distinct words, word at every position, words per text."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin: at the start of a text, or at ASCII white space after another character."""
+    space = _IS_SPACE[data]
+    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    wide = np.zeros(len(cuts), dtype=bool)
+    for code in _WIDE_SPACES:
+        same = cuts >= len(code)
+        for i, byte in enumerate(reversed(code), 1):
+            same &= data[cuts - i] == byte
+        wide |= same
+    return np.union1d(cuts[~wide], offsets[:-1][np.diff(offsets) > 0])
+
+
+@dataclass
+class Block:
+    """Some texts as distinct words and the word that stands at each position."""
+
+    key: bytes
+    texts: slice
+    words: pa.Array
+    places: np.ndarray
+    n_words: np.ndarray
+
+
+def _blocks(column: pa.Array) -> Iterator[Block]:
     data, offsets = utf8_buffer(column)
     for a, b in slices(offsets, BLOCK_BYTES):
-        key = blake2b(np.diff(offsets[a:b + 1]).tobytes() + data[offsets[a]:offsets[b]].tobytes(), digest_size=16)
-        slots: dict[str, int] = {}
-        positions, sizes = [], []
-        for text in column[a:b].to_pylist():
-            words = [slots.setdefault(w, len(slots)) for w in _WORD.findall(text or "")]
-            positions.append(np.array(words, dtype=np.uint32))
-            sizes.append(len(words))
-        yield key.digest(), a, b, list(slots), np.concatenate(positions), sizes
+        hashes, starts, firsts = [], [], []
+        key = blake2b(np.diff(offsets[a:b + 1]).tobytes(), digest_size=16)
+        for c, d in slices(offsets[a:b + 1]):
+            low, high = offsets[a + c], offsets[a + d]
+            part, own = data[low:high], offsets[a + c:a + d + 1] - offsets[a + c]
+            key.update(part)
+            begin = _word_starts(part, own) if len(part) else np.zeros(0, dtype=np.int64)
+            hashes.append(span_hashes(prefix_hashes(part), begin, np.append(begin[1:], len(part))[:len(begin)]))
+            starts.append(begin + low)
+            firsts.append(np.diff(np.searchsorted(begin, own)))
+        coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+        places = np.asarray(coded.indices, dtype=np.uint32)
+        starts = np.append(np.concatenate(starts), offsets[b])
+        _, at = np.unique(places, return_index=True)
+        yield Block(key.digest(), slice(a, b), _spans(data, starts[at], starts[at + 1]), places, np.concatenate(firsts))
+
+
+def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte strings [start, end) of ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [
+        None, pa.py_buffer(offsets), pa.py_buffer(data[gather(starts, ends - starts)])])
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -63,76 +100,104 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     same order, as a table does.
     """
     spark, texts = documents.sparkSession, document_texts(documents)
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
 
     def words(batch):
-        for key, _, _, distinct, _, _ in _cut(batch.column(1)):
-            bucket = np.array([zlib.crc32(w.encode()) for w in distinct], dtype=np.int64) % buckets
+        for block in _blocks(batch.column(1)):
+            bucket = _buckets(block.words, buckets)
             order = np.argsort(bucket, kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for i in np.flatnonzero(np.diff(edges)).tolist():
-                slots = order[edges[i]:edges[i + 1]]
-                yield key, i, slots, [distinct[s] for s in slots]
+                offsets, own = _binary_parts(block.words.take(pa.array(order[edges[i]:edges[i + 1]])))
+                yield block.key, i, pack(np.diff(offsets).astype(np.uint32)), pack(own)
 
     def encode(batches):
         import tiktoken
 
         encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            out = []
-            for found in batch.column(2).to_pylist():
-                for w in found:
-                    if w not in known:
-                        known[w] = encoding.encode_ordinary(w)
-                out.append([known[w] for w in found])
-            sizes = [[len(ids) for ids in row] for row in out]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.list_(pa.int32())),
-                 pa.array([[i for ids in row for i in ids] for row in out], pa.list_(pa.int32()))],
-                names=["block", "slots", "sizes", "ids"])
+            sizes, ids = [], []
+            for lengths, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                raw, end, found = unpack(text).tobytes(), 0, []
+                for n in unpack(lengths, np.uint32).tolist():
+                    word = raw[end:end + n]
+                    end += n
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word.decode())
+                    found.append(known[word])
+                sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
+                ids.append(pack(np.fromiter(chain.from_iterable(found), np.uint32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()),
+                                              pa.array(ids, pa.binary())], names=["block", "bucket", "sizes", "ids"])
 
     def positions(batch):
-        for key, a, b, _, places, sizes in _cut(batch.column(1)):
-            planes = places.view(np.uint8).reshape(-1, 4).T.tobytes()  # bytes of equal weight together pack well
-            packed = pa.Codec("zstd", compression_level=1).compress(planes, asbytes=True) if planes else b""
-            yield key, batch.column(0)[a:b].to_pylist(), sizes, packed
-
-    encoded = (map_rows(texts, words, "block binary, bucket int, slots array<int>, words array<string>")
-               .repartition(F.col("bucket")).select("block", "slots", "words")
-               .mapInArrow(encode, "block binary, slots array<int>, sizes array<int>, ids array<int>"))
-    placed = map_rows(texts, positions, "block binary, doc_ids array<bigint>, n_words array<int>, places binary")
+        for block in _blocks(batch.column(1)):
+            yield (block.key, batch.column(0)[block.texts].to_pylist(), block.n_words,
+                   pack(_buckets(block.words, buckets).astype(np.uint32)), pack(block.places))
+
+    encoded = (map_rows(texts, words, "block binary, bucket int, lengths binary, words binary")
+               .repartition(F.col("bucket")).mapInArrow(encode, "block binary, bucket int, sizes binary, ids binary"))
+    placed = map_rows(texts, positions,
+                      "block binary, doc_ids array<bigint>, n_words array<int>, buckets binary, places binary")
     return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble, "doc_id bigint, ids array<int>")
 
 
-def _values(column: pa.ChunkedArray, kind) -> np.ndarray:
-    """All numbers of a column of lists, in order."""
-    return np.concatenate([np.asarray(c.flatten(), dtype=kind) for c in column.chunks] or [np.zeros(0, kind)])
+def _binary_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[words.offset:words.offset + len(words) + 1]
+    return offsets, np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]]
+
+
+def _buckets(words: pa.Array, buckets: int) -> np.ndarray:
+    """A bucket for each word, by its bytes alone."""
+    if not len(words):
+        return np.zeros(0, dtype=np.int64)
+    offsets, data = _binary_parts(words)
+    hashes = np.empty(len(words), dtype=np.uint64)
+    for a, b in slices(offsets):
+        own = offsets[a:b + 1] - offsets[a]
+        hashes[a:b] = span_hashes(prefix_hashes(data[offsets[a]:offsets[b]]), own[:-1], own[1:])
+    return (hashes % np.uint64(buckets)).astype(np.int64)
 
 
 def _assemble(placed: pa.Table, encoded: pa.Table) -> pa.Table:
-    slots, sizes, ids = (_values(encoded[c], np.int64) for c in ("slots", "sizes", "ids"))
-    n = int(slots.max()) + 1 if len(slots) else 0
-    start, size = np.zeros(n, np.int64), np.full(n, -1, np.int64)
-    start[slots], size[slots] = np.cumsum(sizes) - sizes, sizes
+    """Put the ids of a block's words in place of the words."""
     doc_ids, found = [], []
+    rows = sorted(zip(*(encoded[c].to_pylist() for c in ("bucket", "sizes", "ids")), strict=True))
     for row in placed.to_pylist():
-        total = sum(row["n_words"])
-        planes = pa.Codec("zstd").decompress(row["places"], 4 * total, asbytes=True) if total else b""
-        places = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-        if total and (places.max() >= n or size[places].min() < 0):
+        bucket = unpack(row["buckets"], np.uint32)
+        own = {i: (sizes, ids) for i, sizes, ids in rows}  # equal blocks send equal rows
+        if len(own) != len(np.unique(bucket)):
             raise ValueError("the documents changed between two reads")
-        lengths = size[places]
-        ends = np.cumsum(lengths)
-        out = ids[np.repeat(start[places] - (ends - lengths), lengths) + np.arange(ends[-1] if total else 0)]
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(row["n_words"])]).astype(np.int64)]
+        none = [np.zeros(0, dtype=np.uint32)]
+        ids = np.concatenate([unpack(x, np.uint32) for _, x in own.values()] or none)
+        size = np.zeros(len(bucket), dtype=np.int64)
+        start = np.zeros(len(bucket), dtype=np.int64)
+        order = np.argsort(bucket, kind="stable")
+        size[order] = np.concatenate([unpack(x, np.uint32) for x, _ in own.values()] or none)
+        start[order] = np.cumsum(size[order]) - size[order]
+        places = unpack(row["places"], np.uint32)
+        ends = np.concatenate([[0], np.cumsum(size[places])])
+        edges = ends[np.concatenate([[0], np.cumsum(row["n_words"])]).astype(np.int64)]
         doc_ids += row["doc_ids"]
-        found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(out, pa.int32())))
+        found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()),
+                                              pa.array(ids[gather(start[places], size[places])].view(np.int32))))
     return pa.table({"doc_id": pa.array(doc_ids, pa.int64()),
                      "ids": pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))})
 
 
+def id_lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row as an array; none for a null."""
+    if column.null_count:
+        column = pa.array([x or [] for x in column.to_pylist()], column.type)
+    values = np.asarray(column.values)
+    edges = np.asarray(column.offsets)
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        yield values[a:b]
+
+
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The bytes that the ids stand for: ``doc_id, ids, decoded``.
 
@@ -143,11 +208,13 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    size = np.array([len(t) for t in tokens], dtype=np.int64)
+    shared = encoded.sparkSession.sparkContext.broadcast(
+        (np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(size) - size, size))
 
     def decode(batch):
-        table = shared.value
-        texts = [b"".join([table[i] for i in ids or ()]) for ids in batch.column(1).to_pylist()]
+        data, starts, sizes = shared.value
+        texts = [data[gather(starts[ids], sizes[ids])].tobytes() for ids in id_lists(batch.column(1))]
         return {"doc_id": batch.column(0), "ids": batch.column(1), "decoded": texts}
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids array<int>, decoded binary")
