@@ -7,14 +7,11 @@ digests by which two runs can be compared.
 from __future__ import annotations
 
 import os
-from hashlib import sha256
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import contamination, language, licenses, privacy, tokens
-from mercato.llm.frames import map_batches
 from mercato.session import path_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -79,10 +76,6 @@ def encode_round_trip(spark: SparkSession, root: str, tokenizers: str | None = N
     ranks = tokens.read_ranks(spark, path_join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
     decoded = tokens.decode_ids(tokens.encode_texts(table(spark, root, "documents"), ranks), ranks)
 
-    def digest(batch):
-        ids = [np.ascontiguousarray(x, dtype="<u4") for x in tokens.id_lists(batch.column(1))]
-        return {"doc_id": batch.column(0), "n_tokens": [len(x) for x in ids],
-                "ids_sha256": [sha256(x).hexdigest() for x in ids],
-                "decoded_sha256": [sha256(x).hexdigest() for x in batch.column(2).to_pylist()]}
-
-    return map_batches(decoded, digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,7 +25,7 @@ from mercato.llm.arrays import gather, pack, prefix_hashes, slices, span_hashes,
 from mercato.llm.frames import document_texts, map_batches, map_rows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20  # text of a block, unless a single text is longer
+BLOCK_BYTES = 8 << 20  # text of a block, unless a single text is longer
 
 # Characters of Unicode white space beyond ASCII, in UTF-8
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -93,6 +93,8 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The token ids of each whole text: ``doc_id, ids``.
 
+    ``ids`` holds little-endian 32-bit integers, as training shards do.
+
     ``ranks`` is the vocabulary (see :func:`read_ranks`); special tokens are
     ordinary text.  ``documents`` needs ``doc_id`` and ``text``; other columns
     are ignored.  A null or empty text has no ids; repeated documents each get
@@ -141,7 +143,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                .repartition(F.col("bucket")).mapInArrow(encode, "block binary, bucket int, sizes binary, ids binary"))
     placed = map_rows(texts, positions,
                       "block binary, doc_ids array<bigint>, n_words array<int>, buckets binary, places binary")
-    return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble, "doc_id bigint, ids array<int>")
+    return placed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble, "doc_id bigint, ids binary")
 
 
 def _binary_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -182,20 +184,9 @@ def _assemble(placed: pa.Table, encoded: pa.Table) -> pa.Table:
         ends = np.concatenate([[0], np.cumsum(size[places])])
         edges = ends[np.concatenate([[0], np.cumsum(row["n_words"])]).astype(np.int64)]
         doc_ids += row["doc_ids"]
-        found.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()),
-                                              pa.array(ids[gather(start[places], size[places])].view(np.int32))))
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()),
-                     "ids": pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))})
-
-
-def id_lists(column: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each row as an array; none for a null."""
-    if column.null_count:
-        column = pa.array([x or [] for x in column.to_pylist()], column.type)
-    values = np.asarray(column.values)
-    edges = np.asarray(column.offsets)
-    for a, b in zip(edges[:-1], edges[1:], strict=True):
-        yield values[a:b]
+        own = ids[gather(start[places], size[places])].astype("<u4")
+        found += [own[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(found, pa.binary())})
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -214,7 +205,10 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decode(batch):
         data, starts, sizes = shared.value
-        texts = [data[gather(starts[ids], sizes[ids])].tobytes() for ids in id_lists(batch.column(1))]
+        texts = []
+        for row in batch.column(1).to_pylist():
+            ids = np.frombuffer(row or b"", dtype="<u4")
+            texts.append(data[gather(starts[ids], sizes[ids])].tobytes())
         return {"doc_id": batch.column(0), "ids": batch.column(1), "decoded": texts}
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids array<int>, decoded binary")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id bigint, ids binary, decoded binary")

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from documents import documents
@@ -23,11 +24,11 @@ def test_equals_tiktoken_and_decodes_back(spark, ranks):
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row["doc_id"]] or ""
-        assert row["ids"] == encoding.encode_ordinary(text)
+        assert np.frombuffer(row["ids"], "<u4").tolist() == encoding.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
 
 
 def test_repeated_rows_and_empty_tables(spark, ranks):
     rows = tokens.encode_texts(documents(spark, ["one two", "one two", None], ids=[4, 4, None]), ranks).collect()
-    assert sorted((r["doc_id"] or 0, len(r["ids"])) for r in rows) == [(0, 0), (4, 2), (4, 2)]
+    assert sorted((r["doc_id"] or 0, len(r["ids"]) // 4) for r in rows) == [(0, 0), (4, 2), (4, 2)]
     assert tokens.decode_ids(tokens.encode_texts(documents(spark, []), ranks), ranks).collect() == []
