@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import contamination, language, licenses, privacy, tokens
+from mercato.llm import contamination, language, licenses, ngrams, privacy, tokens
 from mercato.session import path_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,9 @@ def encode_round_trip(spark: SparkSession, root: str, tokenizers: str | None = N
     return decoded.select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """For each document its class of equal texts, number of near duplicates and group; one of a group is kept."""
+    return ngrams.near_duplicates(table(spark, root, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
