@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import contamination, language, licenses, ngrams, privacy, tokens
+from mercato.llm import contamination, language, licenses, ngrams, privacy, tokens, vectors
 from mercato.session import path_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +85,9 @@ def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document its class of equal texts, number of near duplicates and group; one of a group is kept."""
     return ngrams.near_duplicates(table(spark, root, "documents")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def join_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For each embedding the number of vectors close to it and its group; one of a group is kept."""
+    return vectors.near_vectors(table(spark, root, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))

@@ -25,7 +25,7 @@ from mercato.llm.arrays import gather, pack, prefix_hashes, slices, span_hashes,
 from mercato.llm.frames import document_texts, map_batches, map_rows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20  # text of a block, unless a single text is longer
+BLOCK_BYTES = 4 << 20  # text of a block, unless a single text is longer
 
 # Characters of Unicode white space beyond ASCII, in UTF-8
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
