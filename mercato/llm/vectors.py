@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.arrays import gather
 from mercato.llm.components import connected_components
 from mercato.llm.frames import map_batches
 from mercato.llm.ngrams import linked_rows
@@ -191,22 +192,24 @@ def _linked(units: DataFrame, dimensions: int, count: int, threshold: float) ->
                 "distance": _distance(close[np.arange(len(node)), node])}
 
     hung = materialize(map_batches(units, hang, "vec_id bigint, unit binary, node int, distance double"))
-    chunks = []  # node, covering radius
-    first = {}
-    for r in hung.groupBy("node").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).orderBy("node").collect():
-        first[r["node"]] = (len(chunks), -(-r["n"] // CHUNK))
-        chunks += [(r["node"], r["radius"])] * first[r["node"]][1]
-    node, radius = (np.array([c[i] for c in chunks]) for i in (0, 1))
-    near = _distance(pivots[node] @ pivots[node].T) <= radius[:, None] + radius[None, :] + float(
+    nodes = hung.groupBy("node").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).orderBy("node").collect()
+    at, radius = np.array([r["node"] for r in nodes]), np.array([r["radius"] for r in nodes])
+    chunks = np.array([-(-r["n"] // CHUNK) for r in nodes])
+    first = np.cumsum(chunks) - chunks
+    near = _distance(pivots[at] @ pivots[at].T) <= radius[:, None] + radius[None, :] + float(
         _distance(np.float64(threshold))) + _SLACK
     np.fill_diagonal(near, True)
-    place = F.create_map(*[F.lit(x) for k, v in first.items() for x in (k, F.struct(F.lit(v[0]), F.lit(v[1])))])[F.col("node")]
-    chunked = hung.select("vec_id", "unit", (place["col1"] + F.pmod(F.xxhash64("vec_id", "unit"), place["col2"])).cast("int").alias("chunk"))
+    place = F.create_map(*[F.lit(x) for k, a, n in zip(at.tolist(), first.tolist(), chunks.tolist(), strict=True)
+                           for x in (k, F.struct(F.lit(a), F.lit(n)))])[F.col("node")]
+    chunked = hung.select("vec_id", "unit", (
+        place["col1"] + F.pmod(F.xxhash64("vec_id", "unit"), place["col2"])).cast("int").alias("chunk"))
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         levels = cover_levels(_matrix(table["unit"], dimensions))
+        close = near[np.searchsorted(first, key[0].as_py(), side="right") - 1]
+        others = gather(first[close], chunks[close])
         return table.append_column("levels", pa.array(list(levels), pa.list_(pa.int64()))).append_column(
-            "others", pa.array([np.flatnonzero(near[key[0].as_py()])] * len(table), pa.list_(pa.int32())))
+            "others", pa.array([others] * len(table), pa.list_(pa.int32())))
 
     grown = chunked.groupBy("chunk").applyInArrow(
         grow, "vec_id bigint, unit binary, chunk int, levels array<bigint>, others array<int>")

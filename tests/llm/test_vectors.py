@@ -14,11 +14,11 @@ def check(spark, rows, schema="vec_id bigint, embedding array<double>, label int
     good = [(r[0], np.array(r[1]) / np.abs(r[1]).max()) for r in rows
             if r[0] is not None and r[1] and None not in r[1] and np.isfinite(r[1]).all() and np.any(r[1])]
     ids = np.array([i for i, _ in good])
-    x = np.array([v / np.linalg.norm(v) for _, v in good])
+    x = np.array([v / np.linalg.norm(v) for _, v in good]).reshape(len(good), -1)
     links = (x @ x.T >= 0.9) & (ids[:, None] != ids[None, :])
     label = ids.copy()
     while True:
-        new = np.minimum(label, np.where(links, label[None, :], 1 << 60).min(axis=1))
+        new = np.minimum(label, np.where(links, label[None, :], 1 << 60).min(axis=1, initial=1 << 60))
         if (new == label).all():
             break
         label = new
@@ -37,7 +37,7 @@ def test_equals_brute_force(spark, monkeypatch):
 
 
 def test_empty_table(spark):
-    check(spark, [])
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).collect() == []
 
 
 def test_levels_are_nested_and_cover():
