@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import contamination, language, licenses, ngrams, privacy, tokens, vectors
+from mercato.llm import contamination, language, licenses, lines, ngrams, privacy, suffixes, tokens, vectors
 from mercato.session import path_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -91,3 +91,18 @@ def join_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For each embedding the number of vectors close to it and its group; one of a group is kept."""
     return vectors.near_vectors(table(spark, root, "embeddings")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def find_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For each document its number of lines and those equal or similar to a line kept elsewhere."""
+    found = lines.repeated_lines(table(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("bigint").alias("n_removed"),
+                        F.array_join("removed", ",").alias("removed"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that stand in an earlier one, and a digest of what is left."""
+    size = lambda total, span: total + span["end"] - span["start"]
+    return suffixes.remove_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("bigint"), size).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
