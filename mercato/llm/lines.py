@@ -5,7 +5,7 @@ shingles.  To find similar lines, each gets a signature of MinHash keys over
 shingles that are cheaper to cut: the characters from the start of a word to the
 end of the next.  Text with hardly any spaces is cut into nine characters here,
 too.  The hashes of a line are put in order once; each band of the hash range
-gives one key, made of the next few hashes from its start on.
+gives one key, made of the next two hashes from its start on.
 
 Lines with a common key are compared exactly with two of them.  Distributed
 union-find joins what is similar, and one line of each component stays: the
@@ -23,7 +23,8 @@ from mercato.session import materialize
 
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
-BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
+BANDS, ROWS = 6, 2  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 2) ** 6 = 0.998
+MOST_BROADCAST = 16 << 20  # ids, of eight bytes, of lines to compare
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
 # Hashes of all runs of nine characters, four bytes each; a shorter line is one run
@@ -45,25 +46,28 @@ def _keys(lines: DataFrame) -> DataFrame:
     # Both kinds of shingles where lines are spaced in between, so that similar lines have one in common.
     kinds = F.array(F.when(spaced < 40, F.expr(_WORD_RUNS.format(line="line"))),
                     F.when(spaced > 20, F.expr(_RUNS.format(line="line"))))
-    ordered = lines.select("line_id", F.explode(kinds).alias("hashes")).where("hashes IS NOT NULL").select(
-        "line_id", F.sort_array(F.array_distinct("hashes")).alias("hashes"))
-    marked = ordered.withColumn("marked", F.sort_array(F.concat("hashes", F.array(*map(F.lit, _STARTS)))))
-    begin = marked.select("line_id", "hashes", F.size("hashes").alias("n"), *[
-        (F.array_position("marked", start) - 1 - i).cast("int").alias(f"from_{i}") for i, start in enumerate(_STARTS)])
-    following = lambda i, step: F.get("hashes", (F.col(f"from_{i}") + step) % F.col("n"))
+    marked = lines.select("line_id", F.explode(kinds).alias("hashes")).where("hashes IS NOT NULL").select(
+        "line_id", F.sort_array(F.concat(F.array_distinct("hashes"), F.array(*map(F.lit, _STARTS)))).alias("marked"))
+    begin = marked.select("line_id", "marked", *[
+        F.array_position("marked", start).cast("int").alias(f"from_{i}") for i, start in enumerate(_STARTS)])
+    following = lambda i, step: F.get("marked", F.col(f"from_{i}") + step)
+    # An empty band is followed by the start of the next, or by nothing.
     return begin.select("line_id", F.array(*[
-        F.xxhash64(F.lit(i), *[following(i, step) for step in range(ROWS)]) for i in range(BANDS)]).alias("keys"))
+        F.when(following(i, 0) != end, F.xxhash64(*[following(i, step) for step in range(ROWS)]))
+        for i, end in enumerate([*_STARTS[1:], _STARTS[0]])]).alias("keys"))
 
 
 def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Verified links between lines that share a key: ``a, b``."""
-    keys = materialize(_keys(lines)).select("line_id", F.explode("keys").alias("key"))
+    keys = materialize(_keys(lines)).select("line_id", F.explode("keys").alias("key")).where("key IS NOT NULL")
     shared = materialize(keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
                          .where("low != high"))
     met = keys.join(shared, "key").select("line_id", F.explode(F.array("low", "high")).alias("other"))
     pairs = materialize(met.where("line_id != other").select(
         F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    if wanted.count() <= MOST_BROADCAST:  # else the text of every line is shuffled
+        wanted = F.broadcast(wanted)
     texts = materialize(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
                         .withColumn("size", F.size(F.array_distinct(F.expr(_RUNS.format(line="line"))))))
     both = pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b").where(
@@ -92,8 +96,8 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFr
     lines = document_lines(documents).where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
     parts = connected_components(_similar_lines(lines, threshold)).toDF("line_id", "component")
     order = F.expr("coalesce(cast(doc_id AS decimal(20,0)), 9223372036854775808BD) * 2147483648BD + line_no")  # nulls last
-    placed = materialize(lines.select("doc_id", "text_hash", "line_no", "line_id", order.alias("place"))
-                         .join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
+    placed = materialize(lines.select("doc_id", "text_hash", "line_no", "line_id").join(parts, "line_id", "left").select(
+        "doc_id", "text_hash", "line_no", F.coalesce("component", "line_id").alias("component"))).withColumn("place", order)
     first = materialize(placed.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                         .where("first != last"))
     removed = (placed.join(first, "component").where("place != first").groupBy("doc_id", "text_hash")
