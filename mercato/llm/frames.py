@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,3 +41,13 @@ def map_rows(frame: DataFrame, make: Callable[[pa.RecordBatch], Iterator[tuple]]
         return {name: [row[i] for row in made] for i, name in enumerate(names)}
 
     return map_batches(frame, work, schema)
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files and checkpoints that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may be long after a step
+    that wrote much.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -5,7 +5,7 @@ shingles.  To find similar lines, each gets a signature of MinHash keys over
 shingles that are cheaper to cut: the characters from the start of a word to the
 end of the next.  Text with hardly any spaces is cut into nine characters here,
 too.  The hashes of a line are put in order once; each band of the hash range
-gives one key, made of the next two hashes from its start on.
+gives one key, made of the next three hashes from its start on.
 
 Lines with a common key are compared exactly with two of them.  Distributed
 union-find joins what is similar, and one line of each component stays: the
@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
-from mercato.llm.frames import document_texts
+from mercato.llm.frames import document_texts, release_unused
 from mercato.session import materialize
 
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
-BANDS, ROWS = 6, 2  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 2) ** 6 = 0.998
+BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
 MOST_BROADCAST = 16 << 20  # ids, of eight bytes, of lines to compare
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
@@ -57,14 +57,20 @@ def _keys(lines: DataFrame) -> DataFrame:
         for i, end in enumerate([*_STARTS[1:], _STARTS[0]])]).alias("keys"))
 
 
-def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
-    """Verified links between lines that share a key: ``a, b``."""
+def _meeting_lines(lines: DataFrame) -> DataFrame:
+    """Pairs of lines to compare, ``a < b``: each line with two of those that share a key with it."""
     keys = materialize(_keys(lines)).select("line_id", F.explode("keys").alias("key")).where("key IS NOT NULL")
     shared = materialize(keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
                          .where("low != high"))
     met = keys.join(shared, "key").select("line_id", F.explode(F.array("low", "high")).alias("other"))
-    pairs = materialize(met.where("line_id != other").select(
+    return materialize(met.where("line_id != other").select(
         F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
+
+
+def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
+    """Verified links between lines that share a key: ``a, b``."""
+    pairs = _meeting_lines(lines)
+    release_unused(lines.sparkSession)
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     if wanted.count() <= MOST_BROADCAST:  # else the text of every line is shuffled
         wanted = F.broadcast(wanted)
@@ -95,6 +101,7 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFr
     """
     lines = document_lines(documents).where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
     parts = connected_components(_similar_lines(lines, threshold)).toDF("line_id", "component")
+    release_unused(documents.sparkSession)
     order = F.expr("coalesce(cast(doc_id AS decimal(20,0)), 9223372036854775808BD) * 2147483648BD + line_no")  # nulls last
     placed = materialize(lines.select("doc_id", "text_hash", "line_no", "line_id").join(parts, "line_id", "left").select(
         "doc_id", "text_hash", "line_no", F.coalesce("component", "line_id").alias("component"))).withColumn("place", order)
