@@ -24,7 +24,7 @@ from mercato.session import materialize
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
 BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
-MOST_BROADCAST = 16 << 20  # ids, of eight bytes, of lines to compare
+MOST_BROADCAST = 1 << 20  # ids of lines to compare; a million take about 85 MB on an executor
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
 # Hashes of all runs of nine characters, four bytes each; a shorter line is one run
