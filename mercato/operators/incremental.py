@@ -1,9 +1,8 @@
-"""Per-person metrics kept current by merging batches instead of recomputing.
+"""Per-person metrics kept current from the metrics of single batches.
 
-The metrics (last purchase, orders, spend) are all mergeable: the merged row
-of a person is (max, sum, sum) of the old row and the batch's row.  A batch
-holds whole orders (all copies of an order share its purchase month), so
-order counts add up exactly.
+The metrics (last purchase, orders, spend) add up: those of a person are the
+maximum and the sums over the batches.  A batch holds whole orders (all copies of
+an order share its purchase month), so order counts add up exactly.
 """
 
 from __future__ import annotations
@@ -16,21 +15,8 @@ from mercato.operators.rfm import PERSON
 METRIC_COLUMNS = (PERSON, "last_purchase_ts", "frequency", "monetary")
 
 
-def merge_person_metrics(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` metrics into ``current`` by person (the NULL person included)."""
-    old = current.select(*[F.col(c).alias(f"old_{c}") for c in METRIC_COLUMNS])
-    new = batch.select(*[F.col(c).alias(f"new_{c}") for c in METRIC_COLUMNS])
-    joined = old.join(new, old[f"old_{PERSON}"].eqNullSafe(new[f"new_{PERSON}"]), "full_outer")
-    has_old = F.col("old_frequency").isNotNull()
-
-    def add(name: str):
-        # NULL only when neither side has a value; a missing side adds nothing.
-        o, n = F.col(f"old_{name}"), F.col(f"new_{name}")
-        return F.when(o.isNull() & n.isNull(), F.lit(None)).otherwise(
-            F.coalesce(o, F.lit(0)) + F.coalesce(n, F.lit(0)))
-
-    return joined.select(
-        F.when(has_old, F.col(f"old_{PERSON}")).otherwise(F.col(f"new_{PERSON}")).alias(PERSON),
-        F.greatest("old_last_purchase_ts", "new_last_purchase_ts").alias("last_purchase_ts"),
-        add("frequency").cast("bigint").alias("frequency"),
-        add("monetary").cast("decimal(38,2)").alias("monetary"))
+def combine_batches(metrics: DataFrame) -> DataFrame:
+    """One row per person (the NULL person included) from the rows of all batches."""
+    return metrics.groupBy(PERSON).agg(
+        F.max("last_purchase_ts").alias("last_purchase_ts"), F.sum("frequency").cast("bigint").alias("frequency"),
+        F.sum("monetary").cast("decimal(38,2)").alias("monetary"))

@@ -10,6 +10,8 @@ input writes the same rows.  Tables are Parquet.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.timefns import month_start, ts_literal
 from mercato.operators import conform, scoring
-from mercato.operators.incremental import METRIC_COLUMNS, merge_person_metrics
+from mercato.operators.incremental import METRIC_COLUMNS, combine_batches
 from mercato.operators.rfm import PERSON, paid_per_order, person_metrics, person_orders, rfm_scores, valid_orders
 from mercato.session import materialize, new_run_folder, path_join
 from mercato.sources.tables import Tables, clean_orders, load_tables, read_table
@@ -115,18 +117,23 @@ def customer_grading_job(spark: SparkSession, root: str) -> DataFrame:
     return run_grading(run_scoring(spark, root, folder), folder)
 
 
-def _applied_batches(spark: SparkSession, state: str) -> list[str]:
+def _applied_batches(spark: SparkSession, state: str) -> dict[str, tuple[str, str]]:
+    """Fingerprint and folder of the last applied state of each monthly batch."""
     try:
-        rows = spark.read.parquet(path_join(state, "progress")).select("batch").collect()
-    except AnalysisException:
-        return []
-    return sorted(r["batch"] for r in rows)
+        log = spark.read.parquet(path_join(state, "progress"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["batch"]: (r["fingerprint"], r["folder"]) for r in sorted(log.collect(), key=lambda r: r["applied_at"])}
 
 
-def order_batches(raw_orders: DataFrame) -> list[str]:
-    """Purchase months present in the raw orders, oldest first ('yyyy-MM')."""
-    months = raw_orders.select(F.date_format(month_start("order_purchase_timestamp"), "yyyy-MM").alias("m")).distinct()
-    return sorted(r["m"] for r in months.collect() if r["m"] is not None)
+def order_batches(raw_orders: DataFrame) -> dict[str, str]:
+    """Purchase months ('yyyy-MM') of the raw orders, oldest first, each with a fingerprint of its rows."""
+    month = F.date_format(month_start("order_purchase_timestamp"), "yyyy-MM")
+    rows = F.xxhash64(*raw_orders.columns).cast("decimal(38,0)")
+    found = raw_orders.groupBy(month.alias("month")).agg(F.count("*").alias("n"), F.sum(rows).alias("total")).collect()
+    return {r["month"]: f"{r['n']}:{r['total']}" for r in sorted(found, key=lambda r: r["month"] or "") if r["month"]}
 
 
 def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str, paid: DataFrame | None = None) -> DataFrame:
@@ -149,35 +156,35 @@ def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str, paid: DataFrame
 
 
 def merge_batches(spark: SparkSession, root: str, state: str, max_batches: int | None = None) -> DataFrame:
-    """Apply the not yet applied monthly batches, in time order, to the person
-    metrics table kept in folder ``state``; return the current table.
-
-    Each batch writes a new version of the table and then records itself in
-    the progress log, so a batch already recorded is skipped (re-applying is a
-    no-op) and a stopped run resumes after the last recorded batch.
+    """Apply new and changed monthly batches, in time order, to the person metrics
+    kept in folder ``state``; return the current table.
+
+    The metrics of each batch are written to a folder of their own, then logged
+    with a fingerprint of the batch's orders.  A batch whose fingerprint is logged
+    is skipped; one with orders that arrived late is computed anew and takes the
+    place of its former state.  What a stopped run wrote but did not log is never
+    read.  The persons' metrics are combined from all batches once per run.
     """
     t = load_tables(spark, root)
     raw_orders = read_table(spark, root, "shop_orders")
     applied = _applied_batches(spark, state)
-    # Payments do not change between batches: sum them per order once, not once per batch.
-    paid = materialize(paid_per_order(t.payments, "value"))
-    current = spark.read.parquet(path_join(state, "versions", applied[-1])) if applied else None
-    done = 0
-    for batch in order_batches(raw_orders):
-        if batch in applied or (applied and batch < applied[-1]):
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        metrics = batch_metrics(t, raw_orders, batch, paid)
-        merged = metrics if current is None else merge_person_metrics(current, metrics)
-        version = path_join(state, "versions", batch)
-        merged.select(*METRIC_COLUMNS).write.mode("errorifexists").parquet(version)
-        spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(path_join(state, "progress"))
-        current = spark.read.parquet(version)
-        done += 1
-    if current is None:
+    due = [(b, f) for b, f in order_batches(raw_orders).items() if b not in applied or applied[b][0] != f][:max_batches]
+    if due:
+        # Payments do not change between batches: sum them per order once, not once per batch.
+        paid = materialize(paid_per_order(t.payments, "value"))
+    for batch, fingerprint in due:
+        folder = f"{batch}-{uuid.uuid4().hex[:12]}"
+        batch_metrics(t, raw_orders, batch, paid).select(*METRIC_COLUMNS).write.parquet(path_join(state, "batches", folder))
+        spark.createDataFrame([(batch, fingerprint, folder, time.time_ns())],
+                              "batch string, fingerprint string, folder string, applied_at bigint").write.mode("append").parquet(
+            path_join(state, "progress"))
+        applied[batch] = (fingerprint, folder)
+    if not applied:
         return person_metrics(person_orders(t, "value", known_only=False)).limit(0)
-    return current
+    current = path_join(state, "versions", uuid.uuid4().hex)
+    batches = spark.read.parquet(*[path_join(state, "batches", folder) for _, folder in applied.values()])
+    combine_batches(batches).write.parquet(current)
+    return spark.read.parquet(current)
 
 
 def rfm_incremental_merge(spark: SparkSession, root: str) -> DataFrame:

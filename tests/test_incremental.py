@@ -1,20 +1,45 @@
-"""The batch merge of per-person metrics resumes after a stop and re-applies nothing."""
+"""Per-person metrics kept from monthly batches: late orders, stops and repeated runs."""
 
 import os
-import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import jobs, jobs_sql
 from support import diff_rows, duckdb_rows
 
 
-def test_merge_resumes_and_is_idempotent(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    state = tempfile.mkdtemp(prefix="merge-state-")
-    partial = jobs.merge_batches(spark, root, state, max_batches=3).count()
-    assert partial > 0
-    resumed = [tuple(r) for r in jobs.merge_batches(spark, root, state).collect()]
+def rows(frame):
+    return [tuple(r) for r in frame.collect()]
+
+
+def test_merge_resumes_and_is_idempotent(spark, data_dir, tmp_path):
+    root, state = os.path.join(data_dir, "sf0.001"), str(tmp_path)
+    assert jobs.merge_batches(spark, root, state, max_batches=3).count() > 0
+    resumed = rows(jobs.merge_batches(spark, root, state))
     _, expected = duckdb_rows(jobs_sql.RFM_INCREMENTAL_MERGE_SQL, root)
     problems = diff_rows(resumed, expected)
     assert not problems, "\n".join(problems)
-    again = [tuple(r) for r in jobs.merge_batches(spark, root, state).collect()]
-    assert not diff_rows(again, resumed)
+    n_batches = len(os.listdir(tmp_path / "batches"))
+    assert not diff_rows(rows(jobs.merge_batches(spark, root, state)), resumed)
+    assert len(os.listdir(tmp_path / "batches")) == n_batches
+
+
+def test_late_orders_and_a_stop_before_the_log_entry(spark, data_dir, tmp_path, monkeypatch):
+    """Half of the orders, of all but the first months, come first; the merge stops between a write and its log entry."""
+    root, state, early = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state"), tmp_path / "early"
+    early.mkdir()
+    for name in os.listdir(root):
+        if name != "shop_orders.parquet":
+            (early / name).symlink_to(os.path.join(root, name))
+    orders = spark.read.parquet(os.path.join(root, "shop_orders.parquet"))
+    orders.where((F.col("order_id") % 2 == 0) & (F.col("order_purchase_timestamp") >= "2017-06-01")).write.parquet(
+        str(early / "shop_orders.parquet"))
+    partial = rows(jobs.merge_batches(spark, str(early), state))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(jobs.time, "time_ns", lambda: (_ for _ in ()).throw(KeyboardInterrupt()))
+        jobs.merge_batches(spark, root, state)
+    merged = rows(jobs.merge_batches(spark, root, state))
+    _, expected = duckdb_rows(jobs_sql.RFM_INCREMENTAL_MERGE_SQL, root)
+    assert len(partial) < len(merged)
+    assert not diff_rows(merged, expected)
