@@ -41,13 +41,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, quarantines, progress logs and stream checkpoints
-    below it.  Only when the session names none (a local test session) is a
-    private folder created and registered as the checkpoint folder.
+    below it.  Only a local session that names none gets a private folder,
+    registered as its checkpoint folder; on a cluster, where other machines could
+    not see such a folder, the missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="mercato-")
         spark.sparkContext.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
