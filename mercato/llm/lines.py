@@ -1,10 +1,8 @@
 """Repeated and near-repeated lines, found by MinHash over character shingles.
 
 Two lines are similar by the Jaccard similarity of their sets of nine-character
-shingles.  To find similar lines, each gets a signature of MinHash keys over
-shingles that are cheaper to cut: the characters from the start of a word to the
-end of the next.  Text with hardly any spaces is cut into nine characters here,
-too.  The hashes of a line are put in order once; each band of the hash range
+shingles.  To find similar lines, each gets a signature of MinHash keys over these
+shingles.  The hashes of a line are put in order once; each band of the hash range
 gives one key, made of the next three hashes from its start on.
 
 Lines with a common key are compared exactly with two of them.  Distributed
@@ -30,7 +28,6 @@ _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 # Hashes of all runs of nine characters, four bytes each; a shorter line is one run
 _RUNS = (f"transform(array(encode({{line}}, 'UTF-32')), w -> transform(sequence(1, greatest(octet_length(w) - {4 * SHINGLE - 1}, 1), 4),"
          f" p -> xxhash64(substring(w, p, {4 * SHINGLE}))))[0]")
-_WORD_RUNS = "transform(array(split({line}, ' ')), w -> transform(w, (x, i) -> xxhash64(x, get(w, i + 1))))[0]"
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -42,12 +39,8 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 def _keys(lines: DataFrame) -> DataFrame:
     """The keys of each line, one per row: ``line_id, key``."""
-    spaced = F.length("line") / F.size(F.split("line", " "))
-    # Both kinds of shingles where lines are spaced in between, so that similar lines have one in common.
-    kinds = F.array(F.when(spaced < 40, F.expr(_WORD_RUNS.format(line="line"))),
-                    F.when(spaced > 20, F.expr(_RUNS.format(line="line"))))
-    marked = lines.select("line_id", F.explode(kinds).alias("hashes")).where("hashes IS NOT NULL").select(
-        "line_id", F.sort_array(F.concat(F.array_distinct("hashes"), F.array(*map(F.lit, _STARTS)))).alias("marked"))
+    marked = lines.select("line_id", F.sort_array(F.concat(
+        F.array_distinct(F.expr(_RUNS.format(line="line"))), F.array(*map(F.lit, _STARTS)))).alias("marked"))
     begin = marked.select("line_id", "marked", *[
         F.array_position("marked", start).cast("int").alias(f"from_{i}") for i, start in enumerate(_STARTS)])
     following = lambda i, step: F.get("marked", F.col(f"from_{i}") + step)

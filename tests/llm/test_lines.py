@@ -62,3 +62,9 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
         (0, "third"), (4, "a line\nmore"), (4, "a line\nmore")]
     assert repeated_lines(documents(spark, [])).collect() == []
     assert drop_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_short_lines_that_differ_at_the_end(spark):
+    texts = ["Contact information", "Contact information:", "東京都の天気予報と気温の一覧", "東京都の天気予報と気温の一覧表", "Contact us"]
+    rows = by_id(repeated_lines(documents(spark, texts)))
+    assert {i: r["removed"] for i, r in rows.items()} == {0: [], 1: [0], 2: [], 3: [0], 4: []}
