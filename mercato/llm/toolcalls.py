@@ -9,6 +9,7 @@ tool.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,76 @@ from mercato.session import materialize
 
 ID = ["conv_id", "call_id"]
 
-# JSON schema types and the types, as Spark names them, of values that satisfy them
-_SATISFIES = """CASE kind WHEN 'string' THEN found = 'STRING' WHEN 'integer' THEN found = 'BIGINT'
-    WHEN 'number' THEN found RLIKE '^(BIGINT|DOUBLE|DECIMAL)' WHEN 'boolean' THEN found = 'BOOLEAN'
-    WHEN 'array' THEN found LIKE 'ARRAY%' WHEN 'object' THEN found LIKE 'OBJECT%' WHEN 'null' THEN found = 'VOID' ELSE true END"""
-_SCHEMA = "properties map<string, struct<type: string>>, required array<string>, additionalProperties boolean"
+# Conditions on ``v``, a variant, by which it is of a JSON schema type
+_NUMBER = "schema_of_variant({v}) RLIKE '^(BIGINT|DOUBLE|DECIMAL|FLOAT)'"
+_TYPES = {
+    "string": "schema_of_variant({v}) = 'STRING'", "boolean": "schema_of_variant({v}) = 'BOOLEAN'",
+    "null": "schema_of_variant({v}) = 'VOID'", "array": "schema_of_variant({v}) LIKE 'ARRAY%'",
+    "object": "schema_of_variant({v}) LIKE 'OBJECT%'", "number": _NUMBER,
+    "integer": f"({_NUMBER} AND try_variant_get({{v}}, '$', 'double') % 1 = 0)",
+}
+# Keywords that limit a value: the type they apply to and the condition that breaks them
+_LIMITS = {
+    "minimum": ("number", "try_variant_get({v}, '$', 'double') < {x}"), "maximum": ("number", "try_variant_get({v}, '$', 'double') > {x}"),
+    "exclusiveMinimum": ("number", "try_variant_get({v}, '$', 'double') <= {x}"),
+    "exclusiveMaximum": ("number", "try_variant_get({v}, '$', 'double') >= {x}"),
+    "minLength": ("string", "length(try_variant_get({v}, '$', 'string')) < {x}"),
+    "maxLength": ("string", "length(try_variant_get({v}, '$', 'string')) > {x}"),
+    "pattern": ("string", "NOT try_variant_get({v}, '$', 'string') RLIKE {x}"),
+    "minItems": ("array", "size(try_variant_get({v}, '$', 'array<variant>')) < {x}"),
+    "maxItems": ("array", "size(try_variant_get({v}, '$', 'array<variant>')) > {x}"),
+}
+_HANDLED = {"type", "enum", "const", "properties", "required", "additionalProperties", "items"}
+_ANNOTATIONS = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format", "$schema", "$id",
+                "$comment", "$defs", "definitions"}
+_NONE = "cast(array() AS array<string>)"
+
+
+def _quote(value) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else f"{value!r}D"
+
+
+def _is_option(v: str, option) -> str:
+    if isinstance(option, (int, float)) and not isinstance(option, bool):
+        return f"({_NUMBER.format(v=v)} AND try_variant_get({v}, '$', 'double') = {_quote(option)})"
+    return f"to_json({v}) = to_json(parse_json({_quote(json.dumps(option))}))"
+
+
+def _faults(schema, v: str, path: str = "", depth: int = 0) -> str:
+    """SQL for the list of faults of the variant ``v``, which stands at ``path`` of the arguments."""
+    if isinstance(schema, bool):
+        return _NONE if schema else f"array({_quote('unexpected ' + path)})"
+    if not isinstance(schema, dict):
+        return f"array({_quote('unreadable schema ' + path)})"
+    name, inner, prefix = path or "arguments", f"v{depth + 1}", f"{path}." if path else ""
+    fault = lambda condition, text: f"if(coalesce({condition}, false), array({_quote(text)}), {_NONE})"
+    every = lambda values, rule, at: f"coalesce(flatten(transform({values}, {inner} -> {_faults(rule, inner, at, depth + 1)})), {_NONE})"
+    unknown = sorted(schema.keys() - _HANDLED - _LIMITS.keys() - _ANNOTATIONS)
+    found = [f"array({_quote(f'unsupported {word} {name}')})" for word in unknown]
+    given, properties = f"try_variant_get({v}, '$', 'map<string, variant>')", schema.get("properties", {})
+    found += [fault(f"NOT map_contains_key({given}, {_quote(r)})", f"missing {prefix}{r}") for r in schema.get("required", [])]
+    if "type" in schema:
+        kinds = schema["type"] if isinstance(schema["type"], list) else [schema["type"]]
+        found += [f"array({_quote(f'unsupported type {k} {name}')})" for k in kinds if k not in _TYPES]
+        fits = " OR ".join([_TYPES[k].format(v=v) for k in kinds if k in _TYPES] or ["true"])
+        found.append(fault(f"NOT ({fits})", f"wrong type {name}"))
+    for word, options in (("enum", schema.get("enum")), ("const", [schema["const"]] if "const" in schema else None)):
+        if options is not None:
+            found.append(fault(f"NOT ({' OR '.join([_is_option(v, x) for x in options] or ['false'])})", f"{word} {name}"))
+    for word in sorted(_LIMITS.keys() & schema.keys()):
+        kind, broken = _LIMITS[word]
+        found.append(fault(f"{_TYPES[kind].format(v=v)} AND {broken.format(v=v, x=_quote(schema[word]))}", f"{word} {name}"))
+    for key, rule in sorted(properties.items()):
+        found.append(every(f"filter(array(try_element_at({given}, {_quote(key)})), x -> x IS NOT NULL)", rule, prefix + key))
+    if "items" in schema:
+        found.append(every(f"try_variant_get({v}, '$', 'array<variant>')", schema["items"], f"{path}[]"))
+    if "additionalProperties" in schema:
+        other = f"map_filter({given}, (k, x) -> NOT array_contains(array({', '.join(map(_quote, properties)) or _quote('')}), k))" \
+            if properties else given
+        rule = schema["additionalProperties"]
+        found.append(every(f"map_values({other})", rule, f"{prefix}*") if rule is not False else
+                     f"coalesce(transform(map_keys({other}), k -> concat({_quote('unexpected ' + prefix)}, k)), {_NONE})")
+    return f"concat({', '.join(found)})" if found else _NONE
 
 
 def call_levels(needs: DataFrame) -> DataFrame:
@@ -48,21 +114,19 @@ def call_levels(needs: DataFrame) -> DataFrame:
 
 def _argument_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Add ``errors``: how the arguments of each call depart from the schema of its tool."""
-    schemas = tools.groupBy(F.col("name").cast("string").alias("tool")).agg(
-        F.from_json(F.min(F.col("parameters").cast("string")), _SCHEMA).alias("schema"))
-    known = calls.join(schemas, calls["name"] == schemas["tool"], "left").withColumn(
-        "given", F.expr("from_json(if(schema_of_variant(parsed) LIKE 'OBJECT%', to_json(parsed), null), 'map<string, variant>')"))
-    kinds = known.withColumn("kinds", F.expr(
-        "transform(map_entries(given), e -> struct(e.key AS key, schema.properties[e.key].type AS kind, schema_of_variant(e.value) AS found))"))
-    fits = _SATISFIES.replace("kind WHEN", "k.kind WHEN").replace("found", "k.found")
-    return kinds.withColumn("errors", F.expr(f"""CASE
-        WHEN tool IS NULL THEN array('unknown tool')
-        WHEN given IS NULL THEN array('arguments are no object')
-        ELSE concat(
-            transform(filter(coalesce(schema.required, array()), r -> NOT map_contains_key(given, r)), r -> concat('missing ', r)),
-            transform(filter(kinds, k -> k.kind IS NOT NULL AND NOT {fits}), k -> concat('wrong type ', k.key)),
-            transform(filter(kinds, k -> k.kind IS NULL AND NOT coalesce(schema.additionalProperties, true)),
-                      k -> concat('unexpected ', k.key))) END""")).drop("tool", "schema", "given", "kinds")
+    errors = F.when(F.expr("NOT coalesce(schema_of_variant(parsed) LIKE 'OBJECT%', false)"), F.array(F.lit("arguments are no object")))
+    names = {}
+    for tool, schema in tools.where("name IS NOT NULL").groupBy(F.col("name").cast("string")).agg(
+            F.min(F.col("parameters").cast("string"))).collect():
+        names.setdefault(schema, []).append(tool)
+    for schema, held in names.items():
+        try:
+            rule = json.loads(schema or "{}")
+        except ValueError:
+            rule = None
+        errors = errors.when(F.col("name").isin(held), F.expr(_faults(rule, "parsed")))
+    known = F.coalesce(F.col("name").isin([tool for held in names.values() for tool in held]), F.lit(False))
+    return calls.withColumn("errors", F.when(~known, F.array(F.lit("unknown tool"))).otherwise(errors))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -70,8 +134,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     ``calls`` has ``conv_id, turn, call_id, name, arguments`` (JSON) and ``needs``
     (ids of other calls, or null), ``results`` has ``conv_id, call_id, content``,
-    ``tools`` has ``name`` and ``parameters`` (a JSON schema); other columns are
-    ignored.  Sorted by ``level, turn, call_id``, every call of a conversation
+    ``tools``, a small table, has ``name`` and ``parameters`` (a JSON schema);
+    other columns are ignored.  Sorted by ``level, turn, call_id``, every call of a conversation
     comes after those it needs.  ``message`` is the call with its result in
     canonical JSON: keys sorted, no white space.
 

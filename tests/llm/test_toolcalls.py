@@ -42,3 +42,20 @@ def test_links_orders_and_validates(spark):
 
 def test_empty_tables(spark):
     assert link(spark, [], []) == {}
+
+
+def test_nested_arguments_are_validated(spark):
+    schema = {"properties": {
+        "place": {"type": "object", "properties": {"zip": {"type": "string", "pattern": "^[0-9]+$"}}, "required": ["zip"]},
+        "unit": {"enum": ["C", "F", 1, None]}, "days": {"type": ["integer", "null"], "minimum": 1},
+        "tags": {"type": "array", "items": {"type": "string"}, "maxItems": 2}}, "additionalProperties": False}
+    tools = spark.createDataFrame([("nested", json.dumps(schema)), ("odd", '{"not": {}}')], "name string, parameters string")
+    expected = {
+        '{"place": {"zip": "123"}, "unit": "C", "days": 2.0, "tags": ["a"]}': [], '{"days": null, "unit": 1.0}': [],
+        '{"place": {}}': ["missing place.zip"], '{"place": {"zip": "x"}}': ["pattern place.zip"], '{"unit": "K"}': ["enum unit"],
+        '{"days": 1.5}': ["wrong type days"], '{"days": 0}': ["minimum days"], '{"tags": ["a", 1]}': ["wrong type tags[]"],
+        '{"tags": ["a", "b", "c"], "more": 1}': ["maxItems tags", "unexpected more"]}
+    calls = [(1, i, str(i), "nested", text, None, "") for i, text in enumerate(expected)] + [(1, 99, "99", "odd", "{}", None, "")]
+    results = spark.createDataFrame([(1, c[2], "") for c in calls], "conv_id bigint, call_id string, content string")
+    found = {r["turn"]: r["errors"] for r in link_tool_calls(spark.createDataFrame(calls, CALLS), results, tools).collect()}
+    assert found == dict(enumerate(expected.values())) | {99: ["unsupported not arguments"]}
