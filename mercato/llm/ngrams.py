@@ -1,9 +1,9 @@
-"""N-gram Jaccard join: an LSH forest of MinHash signatures with exact verification.
+"""N-gram Jaccard join: MinHash signatures in bands, with exact verification.
 
 A text is its set of word 5-grams.  Texts with equal sets form a class, of which
-one member goes on.  In each tree of the forest, the members are sorted into a
-prefix trie of MinHash values.  Matched prefixes are shortened until a pair at
-the similarity threshold meets in at least one tree with the target recall.
+one member goes on.  Members meet where all MinHash values of a band are equal.
+Bands are as long as a pair at the similarity threshold still meets in at least
+one of them with the target recall.
 Texts that meet are gathered in groups, and all pairs of a group are compared
 exactly, in blocks of bounded size.
 """
@@ -22,17 +22,18 @@ from mercato.session import materialize
 
 WORDS = 5
 THRESHOLD = 0.8
-TREES = 20
-LONGEST = 8  # MinHash values in a tree's full label
+TREES = 20  # bands
+LONGEST = 8  # MinHash values in a band, at most
 RECALL = 0.999
 BLOCK_TEXTS, BLOCK_GRAMS = 512, 1 << 20  # bounds of one block of a group
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_MASKS = np.random.default_rng(41).integers(0, 1 << 63, TREES * LONGEST, dtype=np.uint64) << np.uint64(1)
+# One hash function per MinHash value: a set has its minimum at unrelated members.
+_FACTORS, _SHIFTS = np.random.default_rng(41).integers(0, 1 << 63, (2, TREES * LONGEST), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: int = TREES) -> int:
-    """The longest prefix by which a pair at ``threshold`` still meets in some tree with the target recall."""
+    """The longest band by which a pair at ``threshold`` still meets in some band with the target recall."""
     length = LONGEST
     while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
         length -= 1
@@ -69,7 +70,7 @@ def _gram_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def _sketches(texts: DataFrame, depth: int) -> DataFrame:
-    """For each text the size and digest of its set and its prefix in every tree."""
+    """For each text the size and digest of its set and its label in every band."""
 
     def sketch(batch):
         sets = _gram_sets(batch.column(1))
@@ -81,8 +82,8 @@ def _sketches(texts: DataFrame, depth: int) -> DataFrame:
             starts = np.cumsum(sizes[full[a:b]]) - sizes[full[a:b]]
             for tree in range(TREES):
                 label = np.full(b - a, tree + 1, dtype=np.uint64)
-                for mask in _MASKS[tree * LONGEST:tree * LONGEST + depth]:
-                    label = mix(label * _STEP + np.minimum.reduceat(part ^ mask, starts))
+                for i in range(tree * LONGEST, tree * LONGEST + depth):
+                    label = mix(label * _STEP + np.minimum.reduceat(part * _FACTORS[i] + _SHIFTS[i], starts))
                 labels[full[a:b], tree] = label
         digest = [np.array([s.sum(), mix(s ^ _STEP).sum()], dtype=np.uint64).tobytes() if len(s) else None for s in sets]
         return {"doc_id": batch.column(0), "size": sizes, "digest": digest, "prefixes": list(labels.view(np.int64))}
@@ -93,7 +94,7 @@ def _sketches(texts: DataFrame, depth: int) -> DataFrame:
 def _groups(classes: DataFrame) -> DataFrame:
     """Groups to compare: ``class_id, copies, groups``, each group with its number of blocks.
 
-    Texts under one trie node belong to the group of the smallest.  Sending that
+    Texts with a label in common belong to the group of the smallest.  Sending that
     one's groups on to the smallest it meets itself merges most groups of a
     cluster; texts that met stay together.
     """

@@ -57,3 +57,12 @@ def test_repeated_rows_and_empty_tables(spark):
 def test_prefixes_are_shortened_to_the_target_recall():
     assert 1 - (1 - 0.8 ** prefix_length()) ** 20 >= 0.999
     assert prefix_length(recall=0.5) > prefix_length(recall=0.9999)
+
+
+def test_short_texts_at_the_threshold_are_found(spark):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(600):  # 9 word runs each, 8 of them in common
+        words = [f"w{rng.randrange(1_000_000)}" for _ in range(14)]
+        texts += [" ".join(words[:-1]), " ".join(words[1:])]
+    assert sum(r["n_links"] for r in near_duplicates(documents(spark, texts)).collect()) >= 0.995 * len(texts)
