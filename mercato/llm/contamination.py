@@ -115,10 +115,10 @@ def _scan(documents: DataFrame, table: dict[bytes, list[str]]) -> DataFrame:
             counts.append(len(words))
             hits.append([] if hit is None else np.flatnonzero(hit))
             items.append(sorted(found))
-        return {"doc_id": batch.column(0), "n_words": counts, "hit_words": hits, "items": items}
+        return {"row": batch.column(2), "doc_id": batch.column(0), "n_words": counts, "hit_words": hits, "items": items}
 
-    source = document_texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return map_batches(source, scan, "doc_id bigint, n_words bigint, hit_words array<int>, items array<string>")
+    source = documents.select("doc_id", F.col("text").cast("binary"), "row")
+    return map_batches(source, scan, "row bigint, doc_id bigint, n_words bigint, hit_words array<int>, items array<string>")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -138,19 +138,22 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     patterns = materialize(_pattern_table(benchmark, window))
     size = patterns.agg(F.sum(F.length("pattern"))).first()[0] or 0
     parts = size // part_bytes + 1
-    scans = []
+    texts, scans = document_texts(documents).withColumn("row", F.monotonically_increasing_id()), []
+    if parts > 1:  # the numbers must be the same in every scan
+        texts = materialize(texts)
     for part in range(parts):
         rows = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()
-        scans.append(_scan(documents, {bytes(r["pattern"]): r["items"] for r in rows}))
+        scans.append(_scan(texts, {bytes(r["pattern"]): r["items"] for r in rows}))
     if len(scans) == 1:
-        return scans[0]
+        return scans[0].drop("row")
     every = scans[0]
     for scan in scans[1:]:
         every = every.unionByName(scan)
-    return every.groupBy("doc_id").agg(
+    return every.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row")
 
 
 def is_contaminated(n_hit, n_words):

@@ -42,3 +42,10 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "item_id bigint, text string")
     assert by_id(contamination(documents(spark, ["some words"]), empty))[0]["hit_words"] == []
     assert contamination(documents(spark, ["x"]).limit(0), empty).count() == 0
+
+
+def test_each_row_is_kept_when_the_benchmark_is_searched_in_parts(spark):
+    benchmark = spark.createDataFrame([(i, f"some words of item {i}") for i in range(20)], "item_id bigint, text string")
+    frame = documents(spark, ["some words of item 3", "else", "some words of item 4", "other"], ids=[1, 1, None, None])
+    rows = contamination(frame, benchmark, part_bytes=100).collect()
+    assert sorted((r["doc_id"] or 0, *r["items"]) for r in rows) == [(0,), (0, "4"), (1,), (1, "3")]
