@@ -1,18 +1,16 @@
 """Licence scan: an exact set-similarity join of text blocks with licence notices.
 
-A block is a line.  It matches a notice when it holds at least ``threshold`` of
-the notice's distinct words.  Words are ordered from rare to frequent over the
-whole corpus.  A match must then share one of the notice's first few (rarest)
-words: only lines with such a word are looked at (prefix filter).  Lines too
-short for the threshold (length filter) and those whose words after the first
-shared one cannot reach it (positional filter) are dropped before the word sets
-are compared.  Fixed phrases are found beside it, at exact word positions.
+A block is a run of words, across line breaks, of about the length of a notice.  It
+matches when it holds at least ``threshold`` of the notice's distinct words.  Words
+are ordered from rare to frequent over the whole corpus.  A match must then share
+one of the notice's first few (rarest) words: only the surroundings of such words
+are looked at (prefix filter).  Fixed phrases are found beside it, at exact word positions.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -71,41 +69,52 @@ def word_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, int]:
 
 
 class NoticeIndex:
-    """Notices in global word order, found by their rarest words."""
+    """Notices found by their rarest words."""
 
     def __init__(self, notices: dict[str, str], frequency: dict[int, int], threshold: float) -> None:
-        words = sorted({h for text in notices for h in _hashes(text)}, key=lambda h: (frequency.get(h, 0), h))
-        self.rank = {h: i for i, h in enumerate(words)}
-        self.notices, self.by_word = [], defaultdict(list)
+        self.notices = []
         for text, label in notices.items():
-            ordered = sorted(self.rank[h] for h in set(_hashes(text)))
-            least = max(1, math.ceil(threshold * len(ordered) - 1e-9))
-            for position, r in enumerate(ordered[:len(ordered) - least + 1]):
-                self.by_word[words[r]].append((len(self.notices), position))
-            self.notices.append((label, frozenset(ordered), len(ordered), least))
-        self.prefix = np.sort(np.array(list(self.by_word), dtype=np.uint64))
-
-    def matches(self, block: np.ndarray) -> list[tuple[str, float]]:
-        """Label of the notice that the block of word hashes contains, with the share it holds.
-
-        Of several notices the one with the most words in the block is meant
-        (a "CC BY NC" line also contains the words of "CC BY"); ties all count.
+            words = _hashes(text)
+            own = np.array(sorted(set(words), key=lambda h: (frequency.get(h, 0), h)), dtype=np.uint64)
+            least = max(1, math.ceil(threshold * len(own) - 1e-9))
+            self.notices.append((label, own, own[:len(own) - least + 1], least, int(len(words) / threshold)))
+        self.prefix = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64)] + [n[2] for n in self.notices]))
+        self.longest = max([n[4] for n in self.notices], default=0)
+
+    def matches(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, str, float]]:
+        """Start, end, label and share of words of every notice in the texts that begin at ``first``.
+
+        A match inside that of a notice with more words in common is none of its
+        own (a "CC BY NC" notice also contains the words of "CC BY").
         """
-        words = {int(h) for h in block}
-        ranks = sorted(self.rank[h] for h in words if h in self.rank)
-        first = {}
-        for h in words:
-            for notice, position in self.by_word.get(h, ()):
-                first[notice] = min(first.get(notice, position), position)
-        found = []
-        for notice, position in first.items():
-            label, own, size, least = self.notices[notice]
-            if len(words) < least or min(size - position, len(ranks)) < least:
+        rare, found = np.flatnonzero(np.isin(words, self.prefix)), []
+        for label, own, prefix, least, width in self.notices:
+            near = rare[np.isin(words[rare], prefix)]
+            at = np.unique((near[:, None] + np.arange(1 - width, width)).clip(0, len(words) - 1))
+            at = at[np.isin(words[at], own)]
+            if not len(at):
                 continue
-            shared = sum(r in own for r in ranks)
-            if shared >= least:
-                found.append((shared, label, shared / size))
-        return [(label, share) for shared, label, share in found if shared == max(found)[0]]
+            order = np.lexsort((at, words[at]))
+            same = words[at[order[1:]]] == words[at[order[:-1]]]
+            before, row = np.full(len(at), -1), np.arange(len(at))[:, None]
+            before[order[1:][same]] = order[:-1][same]  # the last place of the same word
+            stop = np.minimum(at + width, first[np.searchsorted(first, at, side="right")])
+            window = row + np.arange(width)
+            inside, window = window < len(at), window.clip(max=len(at) - 1)
+            inside &= (at[window] < stop[:, None]) & (before[window] < row)
+            shared, end = inside.sum(axis=1), at[(window * inside).max(axis=1)] + 1
+            enough, taken = np.flatnonzero(shared >= least), np.zeros(len(words), dtype=bool)
+            for i in enough[np.lexsort((at[enough], (end - at)[enough], -shared[enough]))].tolist():
+                if not taken[at[i]:end[i]].any():
+                    taken[at[i]:end[i]] = True
+                    found.append((int(shared[i]), int(shared[i]) / len(own), int(at[i]), int(end[i]), label))
+        kept, reach = [], np.zeros(len(words), dtype=np.int64)
+        for _, equal in groupby(sorted(found, reverse=True), key=lambda m: m[:2]):
+            apart = [m for m in equal if reach[max(0, m[3] - self.longest):m[2] + 1].max() < m[3]]
+            for _, share, start, end, label in apart:
+                reach[start] = max(reach[start], end)
+                kept.append((start, end, label, share))
+        return sorted(kept)
 
 
 def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
@@ -113,8 +122,8 @@ def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
     """Licence phrases and notices in each document: ``doc_id, n_words, phrases, blocks``.
 
     ``phrases`` lists every place of a phrase (label and first word, from 0);
-    ``blocks`` every line that contains a notice (label of the closest notice,
-    first word, number of words, share of the notice's words).  ``documents`` needs ``doc_id`` and
+    ``blocks`` every run of words that contains a notice (its label, first word,
+    number of words, share of the notice's words).  ``documents`` needs ``doc_id`` and
     ``text``; other columns are ignored.  A null or empty text has no words and
     no places; repeated documents each get their row.
     """
@@ -144,15 +153,9 @@ def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
                     places[a + d].append({"label": label, "word": at - int(first[d])})
             if not len(found) or not len(index.prefix):
                 continue
-            rare = np.flatnonzero(np.isin(found, index.prefix))
-            breaks = np.union1d(np.flatnonzero(part == 10), own)
-            for line in np.unique(np.searchsorted(breaks, starts[rare], side="right") - 1).tolist():
-                begin = int(np.searchsorted(starts, breaks[line]))
-                end = int(np.searchsorted(starts, breaks[line + 1])) if line + 1 < len(breaks) else len(starts)
+            for begin, end, label, share in index.matches(found, first):
                 doc = int(np.searchsorted(first, begin, side="right")) - 1
-                for label, share in index.matches(found[begin:end]):
-                    blocks[a + doc].append({"label": label, "word": begin - int(first[doc]), "n_words": end - begin,
-                                            "share": share})
+                blocks[a + doc].append({"label": label, "word": begin - int(first[doc]), "n_words": end - begin, "share": share})
         return {"doc_id": batch.column(0), "n_words": counts, "phrases": places, "blocks": blocks}
 
     return map_batches(

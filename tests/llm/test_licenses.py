@@ -25,3 +25,12 @@ def test_every_line_over_the_threshold_is_found(spark):
     for i, line in enumerate(lines):
         held = [(len(set(line.split()) & set(n.split())), len(n.split())) for n in notices]
         assert bool(got[i]["blocks"]) == any(s >= 0.6 * n for s, n in held), line
+
+
+def test_wrapped_and_neighbouring_notices(spark):
+    scattered = "Redistribution of goods. " + "we go on and on " * 20 + "use in source and binary forms with or without modification are permitted"
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided",
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0.", "Licensed under CC BY 4.0",
+             scattered.replace("binary forms", "x " * 40)]
+    got = by_id(license_places(documents(spark, texts)))
+    assert [[b["label"] for b in got[i]["blocks"]] for i in range(4)] == [["bsd-grant"], ["mit-notice", "apache-2.0"], ["cc-by-4.0"], []]
