@@ -1,14 +1,15 @@
-"""Repeated passages, found in suffix order by their longest previous factors.
+"""Repeated passages, found by sorting the strings that may be repeated.
 
 A byte is removed when a string of ``length`` bytes around it also starts in an
-earlier document.  Sorted in suffix order, equal strings stand together, and the
-previous or next entry with a smaller position is the earlier match.  As only
-matches of ``length`` bytes count, suffixes are compared that far.
+earlier document.  In sorted order equal strings stand together, the one of the
+earliest document first.  As only matches of ``length`` bytes count, suffixes are
+compared that far.
 
 Few suffixes can have a match.  In every string the 24 bytes with the smallest
 hash are its anchor, so equal strings have equal anchors.  First the anchors of
 all documents are compared as hashes; then only the text around anchors that
-occur in several documents is put in suffix order.
+occur in several documents is sorted.  Text around one anchor is sorted in one task,
+but where an anchor is very frequent, its strings are dealt out by their own hash.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from mercato.llm.frames import document_texts
 
 LENGTH = 50  # bytes of a passage that counts as repeated
 ANCHOR = 24  # bytes
+FREQUENT = 64  # an anchor is, from more places in a block or more blocks than this
 BLOCK_BYTES = 8 << 20  # text handled at once, about
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: such a document is later than all others
 _PLACE = np.uint64((1 << 28) - 1)
@@ -67,6 +69,23 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     return Runs(data, first, count, hashes[first + ahead], span_hashes(prefix, first, first + count + length - 1), doc[new])
 
 
+def _select(runs: Runs, own: np.ndarray) -> Runs:
+    return Runs(runs.data, *(x[own] for x in (runs.first, runs.count, runs.anchor, runs.content, runs.doc)))
+
+
+def _split_frequent(runs: Runs, frequent: np.ndarray, length: int, keep: int) -> Runs:
+    """``runs`` with those around ``frequent`` anchors as single strings, each its own anchor."""
+    if not len(frequent):
+        return runs
+    split = np.isin(runs.anchor >> np.uint64(64 - keep), frequent)
+    rest, long = _select(runs, ~split), _select(runs, split)
+    first = gather(long.first, long.count)
+    content = span_hashes(prefix_hashes(runs.data), first, first + length)
+    return Runs(runs.data, *(np.concatenate(pair) for pair in (
+        (rest.first, first), (rest.count, np.ones_like(first)), (rest.anchor, content), (rest.content, content),
+        (rest.doc, np.repeat(long.doc, long.count)))))
+
+
 def _texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, UTF-8 bytes and offsets of a block's documents."""
     data, offsets = utf8_buffer(table["text"].combine_chunks())
@@ -96,14 +115,16 @@ def _anchor_hashes(length: int, buckets: int, keep: int):
     """Anchors of a block, for each bucket: those of one document, then those of several."""
 
     def hashes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        found = []
+        found, places = [], [np.zeros(0, dtype=np.uint64)]
         for ids, runs in _each_part(table, length):
-            pairs = np.unique(np.stack([runs.anchor >> np.uint64(64 - keep), ids[runs.doc].view(np.uint64)], axis=1), axis=0)
+            places.append(runs.anchor >> np.uint64(64 - keep))
+            pairs = np.unique(np.stack([places[-1], ids[runs.doc].view(np.uint64)], axis=1), axis=0)
             found.append(pairs)
         pairs = np.concatenate(found) if found else np.zeros((0, 2), dtype=np.uint64)
         values, low, = _least(pairs[:, 0], pairs[:, 1])[::2]
         high = ~_least(pairs[:, 0], ~pairs[:, 1])[2]
-        rows = {"block": [], "bucket": [], "once": [], "often": []}
+        count = np.unique(np.concatenate(places), return_counts=True)[1]
+        rows = {"block": [], "bucket": [], "once": [], "often": [], "frequent": []}
         for i, at in enumerate(_by_bucket(values, buckets)):
             if len(at):
                 several = low[at] != high[at]
@@ -111,8 +132,9 @@ def _anchor_hashes(length: int, buckets: int, keep: int):
                 rows["bucket"].append(i)
                 rows["once"].append(_pack_sorted(values[at][~several]))
                 rows["often"].append(_pack_sorted(values[at][several]))
+                rows["frequent"].append(_pack_sorted(values[at][count[at] > FREQUENT]))
         return pa.table(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("once", pa.binary()),
-                                                ("often", pa.binary())]))
+                                                ("often", pa.binary()), ("frequent", pa.binary())]))
 
     return hashes
 
@@ -126,29 +148,33 @@ def _unpack_sorted(packed: bytes) -> np.ndarray:
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    """For each block, those of its anchors that occur in several documents."""
+    """For each block, those of its anchors that occur in several documents, and the frequent ones of them."""
     rows = table.to_pylist()
     once, often = ([_unpack_sorted(r[c]) for r in rows] for c in ("once", "often"))
     values, count = np.unique(np.concatenate(once + often), return_counts=True)
     shared = np.union1d(values[count > 1], np.concatenate(often))
-    return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64()), "anchors": pa.array(
-        [_pack_sorted(np.intersect1d(np.concatenate([a, b]), shared)) for a, b in zip(once, often, strict=True)], pa.binary())})
+    frequent = np.intersect1d(shared, np.concatenate([values[count > FREQUENT]] + [_unpack_sorted(r["frequent"]) for r in rows]))
+    held = [np.concatenate(pair) for pair in zip(once, often, strict=True)]
+    return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64())} | {
+        name: pa.array([_pack_sorted(np.intersect1d(x, wanted)) for x in held], pa.binary())
+        for name, wanted in (("anchors", shared), ("frequent", frequent))})
 
 
 def _shared_texts(length: int, buckets: int, keep: int):
     """The distinct runs of a block around shared anchors, each with its earliest document."""
 
     def texts(documents: pa.Table, anchors: pa.Table) -> pa.Table:
-        shared = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64)] + [_unpack_sorted(x) for x in anchors["anchors"].to_pylist()]))
+        shared, frequent = (np.sort(np.concatenate([np.zeros(0, dtype=np.uint64)] + [_unpack_sorted(x) for x in anchors[c].to_pylist()]))
+                            for c in ("anchors", "frequent"))
         parts = []
         for ids, runs in _each_part(documents, length) if len(shared) else ():
             short = runs.anchor >> np.uint64(64 - keep)
             own = np.flatnonzero(shared[np.searchsorted(shared, short).clip(max=len(shared) - 1)] == short)
-            content, at, doc = _least(runs.content[own], ids[runs.doc[own]])
-            at = own[at]
+            runs = _split_frequent(_select(runs, own), frequent, length, keep)
+            content, at, doc = _least(runs.content, ids[runs.doc])
             size = runs.count[at] + length - 1
             parts.append((runs.anchor[at], content, doc, size, runs.data[gather(runs.first[at], size)]))
-        rows = {"block": [], "bucket": [], "content": [], "doc": [], "size": [], "text": []}
+        rows = {"block": [], "bucket": [], "content": [], "doc": [], "size": [], "text": [], "frequent": []}
         if parts:
             anchor, content, doc, size = (np.concatenate([p[i] for p in parts]) for i in range(4))
             data = np.concatenate([p[4] for p in parts])
@@ -156,6 +182,7 @@ def _shared_texts(length: int, buckets: int, keep: int):
             start, size = (np.cumsum(size) - size)[at], size[at]
             for i, own in enumerate(_by_bucket(anchor[at], buckets)):
                 if len(own):
+                    rows["frequent"].append(b"" if rows["block"] else pack(frequent))  # once for the block
                     rows["block"].append(documents["block"][0].as_py())
                     rows["bucket"].append(i)
                     rows["content"].append(pack(content[own]))
@@ -163,7 +190,7 @@ def _shared_texts(length: int, buckets: int, keep: int):
                     rows["size"].append(pack(size[own]))
                     rows["text"].append(pack(data[gather(start[own], size[own])]))
         return pa.table(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int32())] + [
-            (c, pa.binary()) for c in ("content", "doc", "size", "text")]))
+            (c, pa.binary()) for c in ("content", "doc", "size", "text", "frequent")]))
 
     return texts
 
@@ -207,7 +234,8 @@ def _factors(length: int):
             out.append(pack(earliest[gather(begin[own], count[own])]))
         return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64()),
                          "content": pa.array([r["content"] for r in rows], pa.binary()),
-                         "size": pa.array([r["size"] for r in rows], pa.binary()), "earliest": pa.array(out, pa.binary())})
+                         "size": pa.array([r["size"] for r in rows], pa.binary()), "earliest": pa.array(out, pa.binary()),
+                         "frequent": pa.array([r["frequent"] for r in rows], pa.binary())})
 
     return factors
 
@@ -215,19 +243,21 @@ def _factors(length: int):
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
-def _remove(length: int):
+def _remove(length: int, keep: int):
     def remove(documents: pa.Table, found: pa.Table) -> pa.Table:
         rows = found.to_pylist()
         none = [np.zeros(0, dtype=np.uint64)]
         content = np.concatenate([unpack(r["content"], np.uint64) for r in rows] or none)
         count = np.concatenate([unpack(r["size"], np.int64) for r in rows] or none).astype(np.int64) - length + 1
         earliest = np.concatenate([unpack(r["earliest"], np.int64) for r in rows] or none).astype(np.int64)
+        frequent = np.concatenate([unpack(r["frequent"], np.uint64) for r in rows if r["frequent"]] or none)
         order = np.argsort(content)
         content, begin, count = content[order], (np.cumsum(count) - count)[order], count[order]
         ids, data, offsets = _texts(documents)
         removed = np.zeros(len(data) + 1, dtype=np.int32)
         done = 0
         for own, runs in _each_part(documents, length) if len(content) else ():
+            runs = _split_frequent(runs, frequent, length, keep)
             at = np.searchsorted(content, runs.content).clip(max=len(content) - 1)
             known = np.flatnonzero(content[at] == runs.content)
             at = at[known]
@@ -266,11 +296,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets, keep = 4 * blocks, min(64, total.bit_length() + 16)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
     by_block = placed.groupBy("block")
-    hashes = by_block.applyInArrow(_anchor_hashes(length, buckets, keep), "block bigint, bucket int, once binary, often binary")
-    anchors = hashes.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, anchors binary")
+    hashes = by_block.applyInArrow(_anchor_hashes(length, buckets, keep), "block bigint, bucket int, once binary, often binary, frequent binary")
+    anchors = hashes.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, anchors binary, frequent binary")
     runs = by_block.cogroup(anchors.groupBy("block")).applyInArrow(
         _shared_texts(length, buckets, keep),
-        "block bigint, bucket int, content binary, doc binary, size binary, text binary")
+        "block bigint, bucket int, content binary, doc binary, size binary, text binary, frequent binary")
     found = runs.groupBy("bucket").applyInArrow(
-        _factors(length), "block bigint, content binary, size binary, earliest binary")
-    return by_block.cogroup(found.groupBy("block")).applyInArrow(_remove(length), _RESULT)
+        _factors(length), "block bigint, content binary, size binary, earliest binary, frequent binary")
+    return by_block.cogroup(found.groupBy("block")).applyInArrow(_remove(length, keep), _RESULT)

@@ -1,6 +1,9 @@
 import random
 
+import pyarrow as pa
 from documents import documents
+from mercato.llm import suffixes
+from mercato.llm.arrays import unpack
 from mercato.llm.suffixes import remove_repeats
 
 
@@ -45,3 +48,18 @@ def test_equals_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_passage_in_most_documents_is_spread_over_tasks(spark):
+    rng = random.Random(2)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(70)
+    texts = [prose(30) + passage + prose(60) for _ in range(400)]
+    table = pa.table({"doc_id": range(400), "text": texts, "block": [0] * 400})
+    hashes = suffixes._anchor_hashes(50, 16, 40)((pa.scalar(0),), table)
+    anchors = pa.concat_tables([suffixes._shared_anchors(hashes.slice(i, 1)) for i in range(len(hashes))])
+    sizes = [len(unpack(x)) for x in suffixes._shared_texts(50, 16, 40)(table, anchors)["text"].to_pylist()]
+    assert max(sizes) < 0.15 * sum(sizes)
+    found = remove_repeats(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], bytes(r["kept"]), sum(s["end"] - s["start"] for s in r["removed"])) for r in found) == brute_force(
+        list(enumerate(texts)))
