@@ -5,9 +5,11 @@ shingles.  To find similar lines, each gets a signature of MinHash keys over the
 shingles.  The hashes of a line are put in order once; each band of the hash range
 gives one key, made of the next three hashes from its start on.
 
-Lines with a common key are compared exactly with two of them.  Distributed
-union-find joins what is similar, and one line of each component stays: the
-first in the order of documents.  All steps are DataFrame expressions.
+Lines with a common key are compared exactly, first with two of them.  Distributed
+union-find joins what is similar.  Where a key then still holds lines of several
+components, all of these are compared, in blocks of bounded size.  One line of each
+component stays: the first in the order of documents.  All steps are DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from mercato.session import materialize
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
 BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
+BLOCK_LINES, BLOCK_CHARACTERS = 256, 1 << 18  # bounds of one block of the lines that share a key
 MOST_BROADCAST = 1 << 20  # ids of lines to compare; a million take about 85 MB on an executor
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
@@ -50,19 +53,47 @@ def _keys(lines: DataFrame) -> DataFrame:
         for i, end in enumerate([*_STARTS[1:], _STARTS[0]])]).alias("keys"))
 
 
-def _meeting_lines(lines: DataFrame) -> DataFrame:
-    """Pairs of lines to compare, ``a < b``: each line with two of those that share a key with it."""
+def _meeting_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of lines to compare first, ``a < b``, and the keys for which they are not all pairs.
+
+    The pairs join each line with two of those that share a key with it, which
+    is every pair of up to three lines.  Of longer keys all lines are returned:
+    ``key, line_id``.
+    """
     keys = materialize(_keys(lines)).select("line_id", F.explode("keys").alias("key")).where("key IS NOT NULL")
-    shared = materialize(keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
-                         .where("low != high"))
+    shared = materialize(keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                                 F.count("*").alias("n")).where("low != high"))
     met = keys.join(shared, "key").select("line_id", F.explode(F.array("low", "high")).alias("other"))
-    return materialize(met.where("line_id != other").select(
+    pairs = materialize(met.where("line_id != other").select(
         F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
+    return pairs, materialize(keys.join(shared.where("n > 3").select("key"), "key").select("key", "line_id").distinct())
+
+
+def _links_between(crowded: DataFrame, parts: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of components with similar lines under a common key: ``a, b``."""
+    members = crowded.join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    members = materialize(members.join(texts, "line_id"))
+    blocks = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.greatest(
+        F.ceil(F.count("*") / BLOCK_LINES), F.ceil(F.sum(F.length("line")) / BLOCK_CHARACTERS)).cast("int").alias("blocks"))
+    placed = (members.join(blocks.where("low != high").select("key", "blocks"), "key")
+              .withColumn("own", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("i", F.least("own", "block")).withColumn("j", F.greatest("own", "block")))
+    held = placed.groupBy("key", "i", "j").agg(F.collect_list(F.struct("own", "component", "size", "line")).alias("held"))
+    runs = _RUNS.format(line="x.line")
+    cut = held.select("i", "j", F.explode(F.array(F.expr(
+        f"transform(held, x -> struct(x.own, x.component, x.size, {runs} AS runs))"))).alias("held"))
+    similar = f"""least(a.size, b.size) >= {threshold} * greatest(a.size, b.size) AND size(array_intersect(a.runs, b.runs))
+        >= {threshold} * (a.size + b.size - size(array_intersect(a.runs, b.runs)))"""
+    # Each pair of lines once: within a block by the order of components.
+    return cut.select(F.explode(F.expr(f"""array_distinct(flatten(transform(filter(held, a -> a.own = i), a -> transform(
+        array_distinct(transform(filter(held, b -> b.own = j AND (a.component < b.component OR i < j AND a.component > b.component)
+            AND {similar}), b -> b.component)), c -> struct(a.component AS a, c AS b)))))""")).alias("link")).select("link.*")
 
 
 def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
-    """Verified links between lines that share a key: ``a, b``."""
-    pairs = _meeting_lines(lines)
+    """Verified links that join all similar lines that share a key: ``a, b``."""
+    pairs, crowded = _meeting_lines(lines)
     release_unused(lines.sparkSession)
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     if wanted.count() <= MOST_BROADCAST:  # else the text of every line is shuffled
@@ -75,7 +106,9 @@ def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     # Written before it is filtered: a filter would move below and compute the sets again.
     common = materialize(both.select("a", "b", F.size(F.array_intersect(*runs)).alias("common"),
                                      (F.col("size_a") + F.col("size_b")).alias("total")))
-    return common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
+    links = common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
+    parts = connected_components(links).toDF("line_id", "component")
+    return parts.toDF("a", "b").union(materialize(_links_between(crowded, parts, texts, threshold).distinct()))
 
 
 def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -88,9 +121,7 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFr
     ignored.  A null text is one blank line.  Rows with equal id and text are one
     document and give one row.
 
-    Equal lines are recognised by a 64-bit hash.  Lines that share a key but
-    are similar to neither of the two they are compared with stay apart unless
-    another key joins them.
+    Equal lines are recognised by a 64-bit hash.
     """
     lines = document_lines(documents).where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
     parts = connected_components(_similar_lines(lines, threshold)).toDF("line_id", "component")

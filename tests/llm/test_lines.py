@@ -68,3 +68,15 @@ def test_short_lines_that_differ_at_the_end(spark):
     texts = ["Contact information", "Contact information:", "東京都の天気予報と気温の一覧", "東京都の天気予報と気温の一覧表", "Contact us"]
     rows = by_id(repeated_lines(documents(spark, texts)))
     assert {i: r["removed"] for i, r in rows.items()} == {0: [], 1: [0], 2: [], 3: [0], 4: []}
+
+
+def test_similar_lines_among_many_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr("mercato.llm.lines.BLOCK_LINES", 16)
+    rng = random.Random(3)
+    name = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    template, texts = name(123), []
+    for _ in range(200):
+        notice = template + name(16)
+        texts += [notice, notice[:-1] + "."]
+    rows = by_id(repeated_lines(documents(spark, texts)))
+    assert {i: r["removed"] for i, r in rows.items()} == expected_removals(texts)
