@@ -90,10 +90,14 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * down[starts])
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each value the index of its first word (n + 1 entries)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                in_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each value the index of its first word (n + 1 entries).
+
+    ``in_word`` tells for each of the 256 bytes whether words are made of it.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1] = in_word[data]
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]

@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import contamination, language, licenses, lines, ngrams, privacy, suffixes, tokens, vectors
+from mercato.llm import (
+    alignment, contamination, infilling, language, licenses, lines, ngrams, privacy, quality, suffixes, tokens, vectors,
+)
 from mercato.session import path_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,3 +110,32 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return suffixes.remove_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("bigint"), size).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infill_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Form and cut lengths of each document arranged for infilling, with digests of it and of the text rebuilt from it."""
+    return infilling.infill(table(spark, root, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _digest(F.col("output")).alias("output_sha256"),
+        _digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of two vocabularies share its bytes, with a digest of their common groups.
+
+    ``tokenizers`` is the folder of both vocabularies; by default that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabularies = alignment.read_vocabularies(spark, path_join(folder, ENGLISH_RANKS), path_join(folder, PIECES))
+    aligned = alignment.align_tokens(table(spark, root, "documents"), vocabularies)
+    groups = F.array_join(F.transform("groups", lambda g: F.concat(
+        F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
+    return alignment.score_links(aligned.select(
+        "doc_id", "n_a", "n_b", F.size("groups").cast("bigint").alias("n_groups"), "n_links",
+        F.when(F.size("groups") > 0, _digest(groups)).otherwise("").alias("groups_sha256"), "block", "pairs", "links"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements of each document, the rules it fails and whether the current policy keeps it."""
+    return quality.rule_ledger(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        quality.failed("base").alias("base_failed"), (~quality.failed("v1")).alias("kept"), "failures")
