@@ -28,25 +28,29 @@ from mercato.session import new_run_folder
 BLOCK_BYTES = 4 << 20  # text whose links are counted together, unless a single text is longer
 PIECE_CHARS = 1 << 20  # longer texts are given to the piece tokenizer in parts, which bounds its memory
 
-_ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_links bigint, groups array<struct<a: array<int>, b: array<int>>>, "
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+
+_ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
             "block bigint, pairs array<struct<a: int, b: int, n: bigint>>, links binary")
 
 
 @dataclass
 class Matrix:
-    """Compressed sparse rows: row i has ``values[j]`` in column ``columns[j]`` for j in [starts[i], starts[i + 1])."""
+    """Incidences in compressed sparse rows: row i holds ``columns[starts[i]:starts[i + 1]]``, in ascending order."""
 
     starts: np.ndarray
     columns: np.ndarray
-    values: np.ndarray
     width: int
 
     @classmethod
-    def of_spans(cls, ends: np.ndarray) -> Matrix:
-        """Consecutive spans by the bytes they hold; span i ends before byte ``ends[i]``."""
-        starts = np.concatenate([[0], ends]).astype(np.int64)
-        size = int(starts[-1])
-        return cls(starts, np.arange(size), np.ones(size, dtype=np.int64), size)
+    def of_spans(cls, ends: np.ndarray, cuts: np.ndarray) -> Matrix:
+        """Consecutive spans by the bytes they hold; span i ends at byte ``ends[i]``.
+
+        Bytes between two neighbouring ``cuts`` lie in the same spans, so one column
+        stands for all of them.
+        """
+        starts = np.concatenate([[0], np.searchsorted(cuts, ends, side="right")])
+        return cls(starts, np.arange(len(cuts)), len(cuts))
 
     def row_ids(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
@@ -54,21 +58,20 @@ class Matrix:
     def transpose(self) -> Matrix:
         order = np.argsort(self.columns, kind="stable")
         starts = np.concatenate([[0], np.cumsum(np.bincount(self.columns, minlength=self.width))])
-        return Matrix(starts, self.row_ids()[order], self.values[order], len(self.starts) - 1)
+        return Matrix(starts, self.row_ids()[order], len(self.starts) - 1)
 
     def times(self, other: Matrix) -> Matrix:
-        """The product, row by row: every entry selects a row of ``other``; equal columns are added up."""
+        """The incidences of the product, row by row: every entry selects a row of ``other``, and their union is kept."""
         sizes = np.diff(other.starts)[self.columns]
-        at = gather(other.starts[self.columns], sizes)
-        rows, columns = np.repeat(self.row_ids(), sizes), other.columns[at]
-        values = np.repeat(self.values, sizes) * other.values[at]
+        rows = np.repeat(self.row_ids(), sizes)
+        columns = other.columns[gather(other.starts[self.columns], sizes)]
         keys = rows * max(other.width, 1) + columns
         if np.any(keys[1:] < keys[:-1]):
             order = np.argsort(keys, kind="stable")
-            keys, rows, columns, values = keys[order], rows[order], columns[order], values[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-        starts = np.searchsorted(rows[first], np.arange(len(self.starts)))
-        return Matrix(starts, columns[first], np.add.reduceat(values, first) if len(first) else values, other.width)
+            keys, rows, columns = keys[order], rows[order], columns[order]
+        first = np.ones(len(keys), dtype=bool)
+        first[1:] = keys[1:] != keys[:-1]
+        return Matrix(np.searchsorted(rows[first], np.arange(len(self.starts))), columns[first], other.width)
 
 
 @dataclass
@@ -114,69 +117,90 @@ class _Tokenizers:
         No piece goes on after a space inside it, so the parts' ids are the text's.
         """
         start = 0
-        while len(text) - start > PIECE_CHARS and (cut := re.compile("(?<=[A-Za-z]) (?=[A-Za-z])").search(
-                text, start + PIECE_CHARS)):
+        while len(text) - start > PIECE_CHARS and (cut := _BETWEEN_WORDS.search(text, start + PIECE_CHARS)):
             yield text[start:cut.start()]
             start = cut.end()
         yield text[start:]
 
     def ids(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both tokenizers for a space and ``text``; none if either doesn't give back its bytes."""
+        """Ids of both tokenizers for a space and ``text``; none if the pieces don't give back its bytes.
+
+        The tokens of a byte-level BPE always do.
+        """
         none = np.zeros(0, dtype=np.uint32)
         if not text:
             return none, none
-        raw = f" {text}"
-        a = self.a.encode_to_numpy(raw, disallowed_special=())
         b = [i for part in self._b_parts(text) for i in self.b.encode(part)]
-        raw = raw.encode()
-        if self.a.decode_bytes(a.tolist()) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
+        if b"".join(map(self.b_bytes.__getitem__, b)) != f" {text}".encode():
             return none, none
-        return a, np.array(b, dtype=np.uint32)
+        return self.a.encode_to_numpy(f" {text}", disallowed_special=()), np.array(b, dtype=np.uint32)
+
+
+def _write_groups(members: tuple[Matrix, Matrix], ids: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The groups as text, such as ``1,2|7;3|8,9;``, and where each begins (n + 1 entries)."""
+    n = [np.diff(side.starts) for side in members]
+    firsts = np.cumsum(n[0] + n[1]) - n[0] - n[1]
+    order = np.empty(len(members[0].columns) + len(members[1].columns), dtype=np.uint32)
+    order[gather(firsts, n[0])] = ids[0][members[0].columns]
+    order[gather(firsts + n[0], n[1])] = ids[1][members[1].columns]
+
+    numbers, places = np.unique(order, return_inverse=True)
+    digits = np.frombuffer("".join(f"{i}," for i in numbers.tolist()).encode(), dtype=np.uint8)
+    edges = np.concatenate([[0], np.flatnonzero(digits == ord(",")) + 1])
+    sizes = np.diff(edges)[places]
+    text = digits[gather(edges[places], sizes)]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    text[ends[firsts + n[0]] - 1] = ord("|")
+    text[ends[firsts + n[0] + n[1]] - 1] = ord(";")
+    return text, ends[np.append(firsts, len(order))]
+
+
+def _align(found: list[tuple[np.ndarray, np.ndarray]], tokenizers: _Tokenizers) -> tuple:
+    """Per text: numbers of tokens, groups and links, and its groups; and the linked ids of all texts in order."""
+    firsts = [np.concatenate([[0], np.cumsum([len(pair[side]) for pair in found])]) for side in (0, 1)]
+    ids = tuple(np.concatenate([pair[side] for pair in found]) for side in (0, 1))
+    ends_a, ends_b = np.cumsum(tokenizers.a_sizes[ids[0]]), np.cumsum(tokenizers.b_sizes[ids[1]])
+    ended = np.zeros((2, int(ends_a[-1]) + 1 if len(ends_a) else 1), dtype=bool)
+    ended[0, ends_a] = ended[1, ends_b] = True
+    cuts, common = np.flatnonzero(ended[0] | ended[1]), np.flatnonzero(ended[0] & ended[1])
 
+    tokens_a, by_byte = Matrix.of_spans(ends_a, cuts), Matrix.of_spans(ends_b, cuts).transpose()
+    links, groups = tokens_a.times(by_byte), Matrix.of_spans(common, cuts)
+    text, begins = _write_groups((groups.times(tokens_a.transpose()), groups.times(by_byte)), ids)
 
-def _lists(ids: np.ndarray, tokens: Matrix) -> pa.Array:
-    """The ids of the tokens in each row of ``tokens``."""
-    return pa.ListArray.from_arrays(tokens.starts.astype(np.int32), pa.array(ids[tokens.columns].astype(np.int32)))
+    last = np.searchsorted(common, np.concatenate([[0], ends_a])[firsts[0]], side="right")
+    written = [text[a:max(a, b - 1)].tobytes().decode() for a, b in zip(begins[last[:-1]], begins[last[1:]], strict=True)]
+    linked = ids[0][links.row_ids()].astype(np.int64) << 32 | ids[1][links.columns]
+    return np.diff(firsts[0]), np.diff(firsts[1]), np.diff(last), np.diff(links.starts[firsts[0]]), written, linked
 
 
-def _align(doc_ids: pa.Array, texts: pa.Array, tokenizers: _Tokenizers) -> pa.RecordBatch:
+def _block(doc_ids: pa.Array, texts: pa.Array, tokenizers: _Tokenizers) -> pa.RecordBatch:
     """One block of documents in the columns of ``_ALIGNED``."""
-    found = [tokenizers.ids(text.as_py()) for text in texts]
-    firsts = [np.concatenate([[0], np.cumsum([len(pair[side]) for pair in found])]) for side in (0, 1)]
-    ids_a, ids_b = (np.concatenate([pair[side] for pair in found]) for side in (0, 1))
-    ends_a, ends_b = np.cumsum(tokenizers.a_sizes[ids_a]), np.cumsum(tokenizers.b_sizes[ids_b])
-
-    tokens_a, tokens_b = Matrix.of_spans(ends_a), Matrix.of_spans(ends_b).transpose()
-    links = tokens_a.times(tokens_b)
-    ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    groups = Matrix.of_spans(ends)
-    members = [_lists(ids_a, groups.times(tokens_a.transpose())), _lists(ids_b, groups.times(tokens_b))]
-    edges = np.concatenate([[0], ends_a])[firsts[0]]  # where documents end
-    in_doc = pa.ListArray.from_arrays(np.searchsorted(ends, edges, side="right").astype(np.int32),
-                                      pa.StructArray.from_arrays(members, names=["a", "b"]))
-
-    keys, place, count = np.unique(ids_a[links.row_ids()].astype(np.int64) << 32 | ids_b[links.columns],
-                                   return_inverse=True, return_counts=True)
-    linked = links.starts[firsts[0]]
-    pairs = pa.StructArray.from_arrays([pa.array((keys >> 32).astype(np.int32)), pa.array(keys.astype(np.int32)),
-                                        pa.array(count)], names=["a", "b", "n"])
-    first_only = np.full(len(found) + 1, len(keys), dtype=np.int32)
+    _, offsets = utf8_buffer(texts)
+    parts = [_align([tokenizers.ids(text.as_py()) for text in texts[a:b]], tokenizers) for a, b in slices(offsets)]
+    n_a, n_b, n_groups, n_links = (np.concatenate([part[i] for part in parts]) for i in range(4))
+    linked = pa.array(np.concatenate([part[5] for part in parts])).dictionary_encode()
+    ids, places = linked.dictionary.to_numpy(), linked.indices.to_numpy().astype(np.uint32)
+    pairs = pa.StructArray.from_arrays([pa.array((ids >> 32).astype(np.int32)), pa.array(ids.astype(np.int32)),
+                                        pa.array(np.bincount(places, minlength=len(ids)))], names=["a", "b", "n"])
+    first_only = np.full(len(texts) + 1, len(ids), dtype=np.int32)
     first_only[0] = 0
-    return pa.RecordBatch.from_arrays([
-        doc_ids, pa.array(np.diff(firsts[0])), pa.array(np.diff(firsts[1])), pa.array(np.diff(linked)), in_doc,
-        pa.array(np.full(len(found), secrets.randbits(63))), pa.ListArray.from_arrays(first_only, pairs),
-        pa.array([pack(place[a:b].astype(np.uint32)) for a, b in zip(linked[:-1], linked[1:], strict=True)]),
-    ], names=["doc_id", "n_a", "n_b", "n_links", "groups", "block", "pairs", "links"])
+    ends = np.cumsum(n_links)
+    columns = [doc_ids, *map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array([g for part in parts for g in part[4]]),
+               pa.array(np.full(len(texts), secrets.randbits(63))), pa.ListArray.from_arrays(first_only, pairs),
+               pa.array([pack(places[a:b]) for a, b in zip(ends - n_links, ends, strict=True)])]
+    return pa.RecordBatch.from_arrays(columns, names=[
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "block", "pairs", "links"])
 
 
 def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     """Both tokenizers' ids of every whole text, aligned on its bytes.
 
-    Returns one row per document: ``doc_id``; the numbers of tokens ``n_a``,
-    ``n_b`` and of links ``n_links``; and ``groups``, the ids ``a`` and ``b`` of each
-    stretch between two common token ends.  All tokens ``a`` of a group belong with all its
-    tokens ``b``; these pairs are left in this form because their number grows
-    with the square of a group's length.
+    Returns one row per document: ``doc_id``; the numbers of tokens ``n_a`` and
+    ``n_b``, of groups and of links; and ``groups``, which lists for each stretch
+    between two common token ends the ids on both sides, as in ``1,2|7;3|8,9``.
+    All tokens before the bar belong with all tokens after it; these pairs
+    are left in this form because their number grows with the square of a group's length.
 
     ``block``, ``pairs`` and ``links`` are for :func:`score_links`: documents are handled in
     blocks, the first row of a block lists its distinct linked id pairs, and
@@ -193,7 +217,7 @@ def align_tokens(documents: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         for batch in batches:
             _, offsets = utf8_buffer(batch.column(1))
             for a, b in slices(offsets, BLOCK_BYTES):
-                yield _align(batch.column(0)[a:b], batch.column(1)[a:b], tokenizers)
+                yield _block(batch.column(0)[a:b], batch.column(1)[a:b], tokenizers)
 
     return document_texts(documents).mapInArrow(run, _ALIGNED)
 

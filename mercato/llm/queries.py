@@ -127,11 +127,10 @@ def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = No
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     vocabularies = alignment.read_vocabularies(spark, path_join(folder, ENGLISH_RANKS), path_join(folder, PIECES))
     aligned = alignment.align_tokens(table(spark, root, "documents"), vocabularies)
-    groups = F.array_join(F.transform("groups", lambda g: F.concat(
-        F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
     return alignment.score_links(aligned.select(
-        "doc_id", "n_a", "n_b", F.size("groups").cast("bigint").alias("n_groups"), "n_links",
-        F.when(F.size("groups") > 0, _digest(groups)).otherwise("").alias("groups_sha256"), "block", "pairs", "links"))
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("n_groups") > 0, _digest(F.col("groups"))).otherwise("").alias("groups_sha256"),
+        "block", "pairs", "links"))
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -69,15 +69,15 @@ def test_equals_all_pairs_of_ranges(spark, vocabularies, tokenize):
         assert row["count_sum"] == sum(counts[p] for p in pairs)
         start, groups = 0, []
         for end in sorted({e for _, e, _ in first} & {e for _, e, _ in second}):
-            groups.append(tuple([i for s, e, i in side if start <= s and e <= end] for side in (first, second)))
+            groups.append("|".join(",".join(str(i) for s, e, i in side if start <= s and e <= end) for side in (first, second)))
             start = end
-        assert [(list(g["a"]), list(g["b"])) for g in row["groups"]] == groups
+        assert (row["groups"], row["n_groups"]) == (";".join(groups), len(groups))
 
 
 def test_long_texts_are_cut_without_changing_their_ids(vocabularies, tokenize, monkeypatch):
     monkeypatch.setattr(alignment, "PIECE_CHARS", 50)
     rng = random.Random(19)
-    text = "".join(rng.choice(["word", "ing", " ", " ", "\n", "  ", "é", "12", "th"]) for _ in range(3000))
+    text = "".join(rng.choice(["word", "ing", " ", " ", "\n", "  ", "é", "12", "th", "\x1c", "\u3000"]) for _ in range(3000))
     tokenizers = alignment._Tokenizers(vocabularies)
     assert sum(1 for _ in tokenizers._b_parts(text)) > 30
     a, b = tokenizers.ids(text)
@@ -88,14 +88,13 @@ def test_sparse_product_equals_dense():
     rng = np.random.default_rng(23)
 
     def draw(rows, columns):
-        dense = rng.integers(0, 4, (rows, columns)) * (rng.random((rows, columns)) < 0.3)
+        dense = rng.random((rows, columns)) < 0.3
         at = np.nonzero(dense)
-        starts = np.searchsorted(at[0], np.arange(rows + 1))
-        return dense, alignment.Matrix(starts, at[1], dense[at], columns)
+        return dense, alignment.Matrix(np.searchsorted(at[0], np.arange(rows + 1)), at[1], columns)
 
     def full(matrix):
-        out = np.zeros((len(matrix.starts) - 1, matrix.width), dtype=np.int64)
-        out[matrix.row_ids(), matrix.columns] = matrix.values
+        out = np.zeros((len(matrix.starts) - 1, matrix.width), dtype=bool)
+        out[matrix.row_ids(), matrix.columns] = True
         return out
 
     for shape in ((5, 7, 4), (1, 1, 1), (0, 3, 2), (6, 2, 9)):
