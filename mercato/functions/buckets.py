@@ -60,17 +60,3 @@ def grade_of(score: str | Column, cuts: Sequence, labels: Sequence[str] = GRADE_
     for cut, label in zip(cuts[1:], labels[1:]):
         expr = expr.when(value <= F.lit(cut), F.lit(label))
     return expr.when(value.isNotNull(), F.lit(labels[-1]))
-
-
-def case_bucket(c: str | Column, bounds: Sequence[tuple], default=None) -> Column:
-    """A searched CASE over ``(predicate, label)`` pairs: the first true predicate wins.
-
-    ``predicate`` is a function of the column.  Without ``default`` an unmatched
-    row gets NULL.
-    """
-    value = _col(c)
-    expr = None
-    for predicate, label in bounds:
-        cond = predicate(value)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(default)) if default is not None else expr

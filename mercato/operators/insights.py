@@ -14,8 +14,10 @@ from mercato.functions.numeric import money, percent_half_up, ratio_half_up
 from mercato.functions.timefns import (calendar_days, elapsed_days, epoch_micros, month_label,
                                        month_start, month_starts, ts_literal)
 from mercato.operators import scoring
+from mercato.operators.reports import best_sellers
 from mercato.operators.rfm import (EXCLUDED_STATUSES, F_CUTS, M_CUTS, PERSON, R_CUTS, person_orders,
                                    rfm_scores, valid_orders)
+from mercato.operators.skew import lookup
 from mercato.session import broadcast_if_small
 from mercato.sources.tables import Tables
 
@@ -176,7 +178,7 @@ def category_monthly_sales(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSE
     per_order_product = (t.items.join(orders, "order_id", "inner")
                          .groupBy("order_id", "month", "product_id")
                          .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("sales")))
-    per_order = (per_order_product.join(named_products(t), "product_id", "inner")
+    per_order = (lookup(per_order_product, named_products(t), ["product_id"], best_sellers(t))
                  .groupBy("category", "month", "order_id").agg(F.sum("units").alias("units"),
                                                                F.sum("sales").alias("sales")))
     return per_order.groupBy("category", "month").agg(
@@ -267,7 +269,7 @@ def category_review_mix(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSES)
     per_order = (t.reviews.join(valid, "order_id", "left_semi").groupBy("order_id")
                  .agg(*[F.count_if(F.col("review_score") == n).alias(f"c{n}") for n in range(1, 6)]))
     # A struct keeps the NULL category in the set; an order has only a few lines.
-    categories = (t.items.select("order_id", "product_id").join(named_products(t), "product_id", "inner")
+    categories = (lookup(t.items.select("order_id", "product_id"), named_products(t), ["product_id"], best_sellers(t))
                   .groupBy("order_id").agg(F.collect_set(F.struct("category")).alias("_cats")))
     per_category = (per_order.join(categories, "order_id", "inner")
                     .select(*[f"c{n}" for n in range(1, 6)], F.explode("_cats").alias("_cat"))

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_half_up
+from mercato.operators import skew
 from mercato.session import materialize
 
 ROWS_BEFORE, TIES, TOTAL = "rows_before", "ties", "total_rows"
@@ -89,16 +90,6 @@ def cume_dist_of(places: int | None = None) -> Column:
     return ratio_half_up(upto, F.col(TOTAL), places)
 
 
-def with_percent_rank(df: DataFrame, column: str, output: str, descending: bool = False,
-                      places: int | None = None) -> DataFrame:
-    """Add the exact percent rank of ``column`` (NULL lowest) as ``output``."""
-    ranks = value_ranks(df, column)
-    before = rows_after(ranks) if descending else F.col(ROWS_BEFORE)
-    ranks = ranks.select(F.col(column).alias("_rank_value"), percent_rank_of(before, places).alias(output))
-    return (df.join(ranks, df[column].eqNullSafe(ranks["_rank_value"]), "inner")
-            .drop("_rank_value"))
-
-
 def with_percent_ranks(df: DataFrame, key: str, specs: Sequence[tuple[str, str, bool]],
                        places: int | None = None, value_type: str = "decimal(38,2)") -> DataFrame:
     """Add several exact percent ranks at once.
@@ -116,10 +107,8 @@ def with_percent_ranks(df: DataFrame, key: str, specs: Sequence[tuple[str, str,
         for i, (c, _, desc) in enumerate(specs)]))
     stacked = df.select(*df.columns, cells.alias("_cell")).select(*df.columns, "_cell._metric", "_cell._value")
     ranks = (value_ranks(stacked.select("_metric", "_value"), "_value", within="_metric")
-             .select(F.col("_metric").alias("_rank_metric"), F.col("_value").alias("_rank_value"),
-                     percent_rank_of(F.col(ROWS_BEFORE), places).alias("_rank")))
-    joined = stacked.join(ranks, (stacked["_metric"] == ranks["_rank_metric"])
-                          & stacked["_value"].eqNullSafe(ranks["_rank_value"]), "inner")
+             .select("_metric", "_value", TIES, TOTAL, percent_rank_of(F.col(ROWS_BEFORE), places).alias("_rank")))
+    joined = _with_ranks(stacked, ranks, ["_metric", "_value"])
     return joined.groupBy(key).agg(
         *[F.any_value(c).alias(c) for c in others],
         *[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(out) for i, (_, out, _) in enumerate(specs)])
@@ -127,10 +116,15 @@ def with_percent_ranks(df: DataFrame, key: str, specs: Sequence[tuple[str, str,
 
 def with_cume_dist(df: DataFrame, column: str, output: str, places: int | None = None) -> DataFrame:
     """Add the exact cumulative distribution of ``column`` (NULL lowest) as ``output``."""
-    ranks = value_ranks(df, column).select(F.col(column).alias("_rank_value"), cume_dist_of(places).alias(output))
-    return df.join(ranks, df[column].eqNullSafe(ranks["_rank_value"]), "inner").drop("_rank_value")
+    return _with_ranks(df, value_ranks(df, column).withColumn(output, cume_dist_of(places)).drop(ROWS_BEFORE), [column])
 
 
-def value_at_position(ranks: DataFrame, column: str, position: Column) -> Column:
-    """Aggregate: the sorted value at zero-based ``position`` (over non-NULL ranks)."""
-    return F.max(F.when(F.col(ROWS_BEFORE) <= position, F.col(column)))
+def _with_ranks(df: DataFrame, ranks: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``df`` with the other columns of ``ranks``, which has a row for every value of ``on``.
+
+    Most persons may share one value, such as a single order.  The ranks tell how
+    often each value occurs, so the rows of frequent ones are dealt out evenly.
+    """
+    ranks = materialize(ranks)
+    frequent = ranks.where(F.col(TIES) * skew.SHARE >= F.col(TOTAL))
+    return skew.lookup(df, ranks.drop(TIES, TOTAL), on, frequent)

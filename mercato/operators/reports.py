@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercato.functions.numeric import cents, growth_pct_half_up, mean_money_half_up, money, percent_half_up
 from mercato.functions.timefns import in_year, in_years
 from mercato.operators.rfm import EXCLUDED_STATUSES, PERSON, valid_orders
+from mercato.operators.skew import frequent_keys, lookup
 from mercato.sources.tables import Tables
 
 
@@ -67,6 +68,11 @@ def _delivered_valid(t: Tables, excluded: Sequence[str]) -> DataFrame:
             .select("order_id"))
 
 
+def best_sellers(t: Tables) -> DataFrame:
+    """The few products that hold a notable share of all order lines."""
+    return frequent_keys(t.raw["order_items"].select("product_id"), ["product_id"])
+
+
 def _lines_per_order_product(t: Tables, orders: DataFrame) -> DataFrame:
     """Order lines of ``orders`` counted per (order, product)."""
     return (t.items.join(orders, "order_id", "left_semi")
@@ -109,7 +115,7 @@ def named_category_revenue(t: Tables, excluded: Sequence[str] = EXCLUDED_STATUSE
     lines = _lines_per_order_product(t, _delivered_valid(t, excluded))
     named = t.products.where(F.col("product_category_name").isNotNull()).select(
         "product_id", F.col("product_category_name").alias("category"))
-    per_order = (lines.join(named, "product_id")
+    per_order = (lookup(lines, named, ["product_id"], best_sellers(t))
                  .groupBy("category", "order_id").agg(F.sum("lines").alias("lines"))
                  .join(paid, "order_id", "left"))
     return per_order.groupBy("category").agg(
@@ -137,9 +143,7 @@ def review_mix(t: Tables, period_pattern: str, year: int | None = 2018, k: int |
     toward the orders.  ``as_written`` reproduces the original monthly report's
     two slips (three-star reviews counted three times; the three-star
     percentage taken from four-star reviews)."""
-    reviews = t.reviews
-    if year is not None:
-        reviews = reviews.where(in_year("review_answer_timestamp", year))
+    reviews = t.reviews if year is None else t.reviews_where(in_year("review_answer_timestamp", year))
     reviews = reviews.join(valid_orders(t.orders, excluded).select("order_id"), "order_id", "left_semi")
     reviews = reviews.select("order_id", "review_score",
                              F.date_format("review_answer_timestamp", period_pattern).alias("period"))
@@ -171,17 +175,16 @@ def category_growth(t: Tables, base_year: int = 2017, compare_year: int = 2018,
     the tuples are counted without ever being listed.
     """
     first, last = min(base_year, compare_year), max(base_year, compare_year)
-    orders = (valid_orders(t.orders, excluded)
-              .where(in_years("order_purchase_timestamp", first, last))
+    orders = (valid_orders(t.orders_where(in_years("order_purchase_timestamp", first, last)), excluded)
               .select("order_id", F.year("order_purchase_timestamp").alias("_year")))
     values = (t.payments.join(orders.select("order_id"), "order_id", "left_semi")
               .groupBy("order_id", "payment_value").agg(F.lit(1).alias("_one")))
     per_order = (values.groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("n_values"), F.sum("payment_value").alias("value_sum"))
                  .join(orders, "order_id"))
-    categories = (t.items.select("order_id", "product_id")
-                  .join(per_order.select("order_id"), "order_id", "left_semi")
-                  .join(t.products.select("product_id", "product_category_name"), "product_id", "left")
+    lines = t.items.select("order_id", "product_id").join(per_order.select("order_id"), "order_id", "left_semi")
+    categories = (lookup(lines, t.products.select("product_id", "product_category_name"), ["product_id"],
+                         best_sellers(t), "left")
                   .select("order_id", F.col("product_category_name").alias("category")))
     order_categories = (per_order.select("order_id")
                         .join(categories, "order_id", "left")

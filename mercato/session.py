@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -73,15 +72,6 @@ def path_join(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(uri: str) -> str | None:
-    """The local file system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("///", "/", 1) if uri.startswith("file:///") else uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

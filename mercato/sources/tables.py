@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mercato.functions.cleaning import clean_code
 from mercato.session import path_join
@@ -29,6 +29,16 @@ def drop_repeats(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """Orders once each, with the status trimmed and lower-cased."""
+    return drop_repeats(raw, "shop_orders").withColumn("order_status", clean_code("order_status"))
+
+
+def clean_payments(raw: DataFrame) -> DataFrame:
+    """Payments once each, with the payment type trimmed and lower-cased."""
+    return drop_repeats(raw, "order_payments").withColumn("payment_type", clean_code("payment_type"))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The cleaned marketplace tables.
@@ -48,25 +58,35 @@ class Tables:
     products: DataFrame
     sellers: DataFrame
     category_names: DataFrame
+    raw: dict[str, DataFrame]
 
-    def with_orders(self, orders: DataFrame) -> "Tables":
-        """The same bundle with another set of (already cleaned) orders."""
-        return replace(self, orders=orders)
-
+    def orders_where(self, condition: Column) -> DataFrame:
+        """The cleaned orders that meet a condition on stored columns.
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Orders once each, with the status trimmed and lower-cased."""
-    return drop_repeats(raw, "shop_orders").withColumn("order_status", clean_code("order_status"))
+        Copies of an order are equal, so they can be filtered before they are
+        dropped; the condition then reaches the scan and the rest isn't shuffled.
+        """
+        return clean_orders(self.raw["shop_orders"].where(condition))
 
-
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """Payments once each, with the payment type trimmed and lower-cased."""
-    return drop_repeats(raw, "order_payments").withColumn("payment_type", clean_code("payment_type"))
+    def reviews_where(self, condition: Column) -> DataFrame:
+        """The reviews that meet ``condition``, filtered before repeats are dropped as orders are."""
+        return drop_repeats(self.raw["order_reviews"].where(condition), "order_reviews")
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """Read every table below ``root`` and apply the shared cleaning."""
-    raw = {name: read_table(spark, root, name) for name in SCHEMAS}
+    return _clean({name: read_table(spark, root, name) for name in SCHEMAS})
+
+
+def tables_from_frames(customers: DataFrame, orders: DataFrame, items: DataFrame,
+                       payments: DataFrame, reviews: DataFrame, products: DataFrame,
+                       sellers: DataFrame, category_names: DataFrame) -> Tables:
+    """Build the cleaned bundle from raw frames that follow the declared schemas."""
+    return _clean({"customers": customers, "shop_orders": orders, "order_items": items, "order_payments": payments,
+                   "order_reviews": reviews, "products": products, "sellers": sellers, "category_names": category_names})
+
+
+def _clean(raw: dict[str, DataFrame]) -> Tables:
     return Tables(
         customers=raw["customers"],
         orders=clean_orders(raw["shop_orders"]),
@@ -76,25 +96,5 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
         products=raw["products"],
         sellers=raw["sellers"],
         category_names=raw["category_names"],
+        raw=raw,
     )
-
-
-def tables_from_frames(customers: DataFrame, orders: DataFrame, items: DataFrame,
-                       payments: DataFrame, reviews: DataFrame, products: DataFrame,
-                       sellers: DataFrame, category_names: DataFrame) -> Tables:
-    """Build the cleaned bundle from raw frames that follow the declared schemas."""
-    return Tables(
-        customers=customers,
-        orders=clean_orders(orders),
-        items=drop_repeats(items, "order_items"),
-        payments=clean_payments(payments),
-        reviews=drop_repeats(reviews, "order_reviews"),
-        products=products,
-        sellers=sellers,
-        category_names=category_names,
-    )
-
-
-def empty_frame(spark: SparkSession, name: str) -> DataFrame:
-    """An empty frame with the declared schema of table ``name``."""
-    return spark.createDataFrame([], SCHEMAS[name])
