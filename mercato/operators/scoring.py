@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.buckets import GRADE_LABELS, grade_of
+from mercato.functions.cleaning import clean_state
 from mercato.functions.numeric import cents, money, ratio_half_up
 from mercato.operators import ranking
 from mercato.operators.rfm import PERSON
@@ -147,6 +148,21 @@ def grade_summary(weighted: DataFrame, grade_cuts: Sequence = GRADE_CUTS,
         ratio_half_up(F.col("_score_cents"), F.col("customer_count") * 100, 2).alias("avg_score"))
 
 
+def grades_by_state(grades: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons per state and grade, with their share (4 dp) of the state's persons.
+
+    A person counts once in every state with one of their accounts.  States differ
+    neither by letter case nor by outer spaces; an unknown state is one of its own.
+    """
+    states = customers.select(PERSON, clean_state("customer_state").alias("customer_state")).distinct()
+    counts = (states.join(grades.select(PERSON, "grade"), PERSON)
+              .groupBy("customer_state", "grade").agg(F.count(F.lit(1)).alias("customer_count")))
+    # A handful of rows per state: the window runs over counts, not persons.
+    in_state = F.sum("customer_count").over(Window.partitionBy("customer_state"))
+    return counts.select("customer_state", "grade", "customer_count",
+                         ratio_half_up(F.col("customer_count"), in_state, 4).alias("share"))
+
+
 def choose_grade_cuts(cutoffs: DataFrame, shares: Sequence[float] = (0.25, 0.5, 0.75)) -> list[Decimal]:
     """Grade cuts from rank cutoffs: for each target share, the highest weighted
     score whose rank does not exceed it (so about that share of persons sits at

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import segments, sketches
+from mercato.operators import deliveries, segments, sketches
 from mercato.operators.rfm import rfm_scores
 from mercato.sources.tables import load_tables
 
@@ -27,3 +27,13 @@ def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:
 def rfm_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """Persons clustered into four segments on their standardised RFM metrics."""
     return segments.kmeans_segments(rfm_scores(load_tables(spark, root)))
+
+
+def rfm_kmeans_segments_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well four segments learned from most persons fit the others."""
+    return segments.segment_quality(rfm_scores(load_tables(spark, root)))
+
+
+def late_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The risk of a late delivery of every order placed since the analysis date."""
+    return deliveries.late_delivery_risk(deliveries.delivery_features(load_tables(spark, root)))

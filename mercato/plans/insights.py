@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import insights
+from mercato.operators import history, insights, recommendations, reviews
 from mercato.sources.tables import load_tables
 
 
@@ -56,3 +56,18 @@ def rfm_monthly_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def grade_migration(spark: SparkSession, root: str) -> DataFrame:
     """Grade moves from the 2018-03-01 scoring to the 2018-09-03 scoring."""
     return insights.grade_migration(load_tables(spark, root))
+
+
+def purchase_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid order: the person's earlier orders and spend, and when they bought before and next."""
+    return history.purchase_history(load_tables(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: the five products most often bought in the same order."""
+    return recommendations.companions(load_tables(spark, root))
+
+
+def review_words(spark: SparkSession, root: str) -> DataFrame:
+    """Per word of the review comments: how often it is used and how those reviews score."""
+    return reviews.review_words(load_tables(spark, root))

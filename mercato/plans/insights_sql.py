@@ -199,3 +199,39 @@ SELECT coalesce({grade_expr('a.total_score')}, 'NONE') AS from_grade, {grade_exp
 FROM second_w b LEFT JOIN first_w a ON a.customer_unique_id IS NOT DISTINCT FROM b.customer_unique_id
 GROUP BY 1, 2
 """
+
+PURCHASE_HISTORY_FEATURES_SQL = with_clean("""
+person_orders AS (
+    SELECT o.order_id, c.customer_unique_id AS person, o.order_purchase_timestamp AS ts,
+           (SELECT sum(payment_value) FROM payments_c p WHERE p.order_id = o.order_id) AS paid
+    FROM valid_orders o JOIN customers c USING (customer_id)
+)""") + """
+SELECT o.order_id, o.person AS customer_unique_id, o.ts AS order_purchase_timestamp,
+       CAST(count(*) FILTER (e.ts < o.ts) AS BIGINT) AS previous_orders,
+       CAST(coalesce(sum(e.paid) FILTER (e.ts < o.ts), 0) AS DECIMAL(38,2)) AS previous_spend,
+       date_sub('day', max(e.ts) FILTER (e.ts < o.ts), o.ts) AS days_since_previous,
+       date_sub('day', o.ts, min(e.ts) FILTER (e.ts > o.ts)) AS days_to_next
+FROM person_orders o JOIN person_orders e USING (person)
+GROUP BY o.order_id, o.person, o.ts
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = with_clean("""
+held AS (SELECT DISTINCT order_id, product_id FROM items_c WHERE order_id IN (SELECT order_id FROM valid_orders))""") + f"""
+SELECT a.product_id, CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER)
+           AS position,
+       b.product_id AS companion_id, count(*) AS orders_together,
+       {ratio('count(*)', 'SELECT count(*) FROM held h WHERE h.product_id = a.product_id', 4)} AS share
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id
+QUALIFY position <= 5
+"""
+
+REVIEW_WORDS_SQL = with_clean("""
+words AS (
+    SELECT DISTINCT review_id, order_id, review_score, lower(unnest(regexp_extract_all(review_comment_message, '\\p{L}+'))) AS word
+    FROM reviews_c WHERE review_score IS NOT NULL AND review_comment_message IS NOT NULL
+)""") + f"""
+SELECT word, count(*) AS review_count, {ratio('sum(review_score)', 'count(*)', 2)} AS avg_score,
+       {ratio('count(*) FILTER (review_score <= 2)', 'count(*)', 4)} AS low_score_share
+FROM words GROUP BY word
+"""

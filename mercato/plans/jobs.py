@@ -9,37 +9,28 @@ input writes the same rows.  Tables are Parquet.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.timefns import month_start, ts_literal
-from mercato.operators import conform, scoring
-from mercato.operators.incremental import METRIC_COLUMNS, combine_batches
-from mercato.operators.rfm import PERSON, paid_per_order, person_metrics, person_orders, rfm_scores, valid_orders
-from mercato.session import materialize, new_run_folder, path_join
-from mercato.sources.tables import Tables, clean_orders, load_tables, read_table
+from mercato.operators import conform, incremental, reconciliation, scoring
+from mercato.operators.rfm import PERSON, rfm_scores
+from mercato.session import materialize, new_run_folder, path_join, shared_folder
+from mercato.sources.publications import publish, read_published
+from mercato.sources.tables import load_tables, read_table
 
 SCORES_VIEW = "scored_customers"
 
 
 def _write_pair(accepted: DataFrame, quarantined: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write both sides of a split from one computation; return the accepted table."""
-    both = accepted.withColumn("_side", F.lit("accepted")).unionByName(
-        quarantined.withColumn("_side", F.lit("quarantined")))
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out, bad = path_join(folder, "conformed", name), path_join(folder, "quarantine", name)
-        both.where(F.col("_side") == "accepted").drop("_side").write.parquet(out)
-        both.where(F.col("_side") == "quarantined").drop("_side").write.parquet(bad)
-    finally:
-        both.unpersist()
-    return accepted.sparkSession.read.parquet(out)
+    """Write both sides of a split in one pass, each to its own part of the table; return the accepted rows."""
+    spark, path = accepted.sparkSession, path_join(folder, name)
+    accepted.withColumn("side", F.lit("accepted")).unionByName(quarantined.withColumn("side", F.lit("quarantined"))) \
+        .write.partitionBy("side").parquet(path)
+    return spark.read.schema(accepted.schema).parquet(path_join(path, "side=accepted"))
 
 
 def conform_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -117,74 +108,89 @@ def customer_grading_job(spark: SparkSession, root: str) -> DataFrame:
     return run_grading(run_scoring(spark, root, folder), folder)
 
 
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Charges against payments of every order; those that don't balance also get a table of their own."""
+    folder = new_run_folder(spark, "order_reconciliation")
+    reconciled, exceptions = path_join(folder, "reconciled"), path_join(folder, "exceptions")
+    reconciliation.reconcile_orders(load_tables(spark, root)).write.parquet(reconciled)
+    orders = spark.read.parquet(reconciled)
+    orders.where(F.col("outcome") != reconciliation.BALANCED).write.parquet(exceptions)
+    return orders
+
+
+def grades_publication_job(spark: SparkSession, root: str, publication: str | None = None) -> DataFrame:
+    """Grade every person, publish the grades in the folder ``publication`` and report
+    from there how they spread over the customers' states.
+
+    Later sessions read the grades with :func:`mercato.sources.publications.read_published`.
+    By default the publication is ``mercato/published/grades`` in the shared folder.
+    """
+    publication = publication or path_join(shared_folder(spark), "mercato", "published", "grades")
+    publish(customer_grading_job(spark, root), publication)
+    return scoring.grades_by_state(read_published(spark, publication), read_table(spark, root, "customers"))
+
+
 def _applied_batches(spark: SparkSession, state: str) -> dict[str, tuple[str, str]]:
-    """Fingerprint and folder of the last applied state of each monthly batch."""
+    """Fingerprint and merge of the last applied state of each monthly batch, oldest merge first."""
     try:
         log = spark.read.parquet(path_join(state, "progress"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
-    return {r["batch"]: (r["fingerprint"], r["folder"]) for r in sorted(log.collect(), key=lambda r: r["applied_at"])}
-
+    return {r["batch"]: (r["fingerprint"], r["merge"]) for r in sorted(log.collect(), key=lambda r: r["merge"])}
 
-def order_batches(raw_orders: DataFrame) -> dict[str, str]:
-    """Purchase months ('yyyy-MM') of the raw orders, oldest first, each with a fingerprint of its rows."""
-    month = F.date_format(month_start("order_purchase_timestamp"), "yyyy-MM")
-    rows = F.xxhash64(*raw_orders.columns).cast("decimal(38,0)")
-    found = raw_orders.groupBy(month.alias("month")).agg(F.count("*").alias("n"), F.sum(rows).alias("total")).collect()
-    return {r["month"]: f"{r['n']}:{r['total']}" for r in sorted(found, key=lambda r: r["month"] or "") if r["month"]}
 
+def _current_batches(spark: SparkSession, state: str, applied: dict[str, tuple[str, str]]) -> DataFrame:
+    """The persons' metrics in each batch as last applied."""
+    merges = sorted({merge for _, merge in applied.values()})
+    current = [f"{merge}/{batch}" for batch, (_, merge) in applied.items()]
+    return spark.read.parquet(*(path_join(state, "batches", merge) for merge in merges)).where(
+        F.concat_ws("/", "merge", incremental.BATCH).isin(current))
 
-def batch_metrics(t: Tables, raw_orders: DataFrame, batch: str, paid: DataFrame | None = None) -> DataFrame:
-    """Person metrics of the orders purchased in month ``batch``.
 
-    The month filter is applied to the raw rows, before de-duplication: every
-    copy of an order carries the same purchase time, so this equals filtering
-    the cleaned orders, and the scan reads only that month's row groups.
-    """
-    year, month = (int(p) for p in batch.split("-"))
-    start = dt.datetime(year, month, 1)
-    end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
-    ts = F.col("order_purchase_timestamp")
-    rows = raw_orders.where((ts >= ts_literal(start)) & (ts < ts_literal(end)))
-    orders = valid_orders(clean_orders(rows)).select("order_id", "customer_id", "order_purchase_timestamp")
-    paid = paid if paid is not None else paid_per_order(t.payments, "value")
-    with_person = (orders.join(paid, "order_id", "inner")
-                   .join(t.customers.select("customer_id", PERSON), "customer_id", "left"))
-    return person_metrics(with_person)
+def _current_persons(spark: SparkSession, state: str) -> DataFrame:
+    """The person metrics table: each person's row of the last logged merge that touched them."""
+    merges = {r["merge"] for r in spark.read.parquet(path_join(state, "progress")).select("merge").distinct().collect()}
+    rows = spark.read.parquet(*(path_join(state, "persons", merge) for merge in sorted(merges)))
+    latest = rows.groupBy(PERSON).agg(F.max_by(F.struct(*incremental.METRICS), "merge").alias("_row"))
+    return latest.select(PERSON, "_row.*").where(F.col("frequency").isNotNull())
 
 
 def merge_batches(spark: SparkSession, root: str, state: str, max_batches: int | None = None) -> DataFrame:
-    """Apply new and changed monthly batches, in time order, to the person metrics
+    """Merge new and changed monthly batches, in time order, into the person metrics
     kept in folder ``state``; return the current table.
 
-    The metrics of each batch are written to a folder of their own, then logged
-    with a fingerprint of the batch's orders.  A batch whose fingerprint is logged
-    is skipped; one with orders that arrived late is computed anew and takes the
-    place of its former state.  What a stopped run wrote but did not log is never
-    read.  The persons' metrics are combined from all batches once per run.
+    A batch changes when orders, payments or accounts arrive late; one that didn't is left
+    alone.  A merge writes the metrics of all changed batches, then new
+    totals for the persons in them, and logs both last.  What a stopped merge wrote
+    but did not log is never read, so the next one takes up from the last logged
+    state.  One merge runs at a time.
     """
-    t = load_tables(spark, root)
-    raw_orders = read_table(spark, root, "shop_orders")
-    applied = _applied_batches(spark, state)
-    due = [(b, f) for b, f in order_batches(raw_orders).items() if b not in applied or applied[b][0] != f][:max_batches]
+    orders = materialize(incremental.paid_orders(load_tables(spark, root)))
+    applied, found = _applied_batches(spark, state), incremental.fingerprints(orders)
+    found |= {batch: "gone" for batch in applied if batch not in found}
+    due = [b for b in sorted(found) if b not in applied or applied[b][0] != found[b]][:max_batches]
     if due:
-        # Payments do not change between batches: sum them per order once, not once per batch.
-        paid = materialize(paid_per_order(t.payments, "value"))
-    for batch, fingerprint in due:
-        folder = f"{batch}-{uuid.uuid4().hex[:12]}"
-        batch_metrics(t, raw_orders, batch, paid).select(*METRIC_COLUMNS).write.parquet(path_join(state, "batches", folder))
-        spark.createDataFrame([(batch, fingerprint, folder, time.time_ns())],
-                              "batch string, fingerprint string, folder string, applied_at bigint").write.mode("append").parquet(
-            path_join(state, "progress"))
-        applied[batch] = (fingerprint, folder)
+        merge = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        changed = path_join(state, "batches", merge)
+        incremental.batch_metrics(orders, due).withColumn("merge", F.lit(merge)).write.parquet(changed)
+        touched = spark.read.parquet(changed).select(PERSON)
+        if replaced := {b: applied[b] for b in due if b in applied}:
+            touched = touched.union(_current_batches(spark, state, replaced).select(PERSON))
+        applied |= {b: (found[b], merge) for b in due}
+        incremental.combine_batches(_current_batches(spark, state, applied), touched.distinct()).withColumn(
+            "merge", F.lit(merge)).write.parquet(path_join(state, "persons", merge))
+        _log_merge(spark, state, [(b, found[b], merge) for b in due])
     if not applied:
-        return person_metrics(person_orders(t, "value", known_only=False)).limit(0)
-    current = path_join(state, "versions", uuid.uuid4().hex)
-    batches = spark.read.parquet(*[path_join(state, "batches", folder) for _, folder in applied.values()])
-    combine_batches(batches).write.parquet(current)
-    return spark.read.parquet(current)
+        return incremental.combine_batches(incremental.batch_metrics(orders, []), orders.select(PERSON))
+    return _current_persons(spark, state)
+
+
+def _log_merge(spark: SparkSession, state: str, batches: list[tuple[str, str, str]]) -> None:
+    """Make a merge part of the state, with all its batches at once."""
+    entry = spark.createDataFrame(batches, "batch string, fingerprint string, merge string")
+    entry.coalesce(1).write.mode("append").parquet(path_join(state, "progress"))
 
 
 def rfm_incremental_merge(spark: SparkSession, root: str) -> DataFrame:

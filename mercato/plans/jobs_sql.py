@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from mercato.plans.insights_sql import _graded_with_derived_weights
 from mercato.plans.rfm_sql import RFM_SCORES_SQL
-from mercato.plans.sqlparts import with_clean
+from mercato.plans.sqlparts import ratio, with_clean
 
 _ORDER_COLUMNS = ("order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
                   "order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date")
@@ -53,3 +53,31 @@ GROUP BY c.customer_unique_id
 """
 
 RFM_INCREMENTAL_MERGE_SQL = PERSON_METRICS_SQL
+
+ORDER_RECONCILIATION_SQL = with_clean("""
+ids AS (SELECT order_id FROM orders_c UNION SELECT order_id FROM items_c UNION SELECT order_id FROM payments_c),
+amounts AS (
+    SELECT order_id,
+           CAST(coalesce((SELECT sum(price + freight_value) FROM items_c i WHERE i.order_id = ids.order_id), 0)
+                AS DECIMAL(38,2)) AS charged,
+           CAST(coalesce((SELECT sum(payment_value) FROM payments_c p WHERE p.order_id = ids.order_id), 0)
+                AS DECIMAL(38,2)) AS paid
+    FROM ids
+)""") + """
+SELECT order_id, charged, paid, CAST(paid - charged AS DECIMAL(38,2)) AS difference,
+       CASE WHEN order_id NOT IN (SELECT order_id FROM orders_c) THEN 'unknown_order'
+            WHEN order_id NOT IN (SELECT order_id FROM items_c) THEN 'no_lines'
+            WHEN paid = 0 THEN 'unpaid' WHEN paid < charged THEN 'underpaid' WHEN paid > charged THEN 'overpaid'
+            ELSE 'balanced' END AS outcome
+FROM amounts
+"""
+
+GRADES_PUBLICATION_JOB_SQL = with_clean(*_graded_with_derived_weights(), """
+persons AS (
+    SELECT DISTINCT upper(trim(c.customer_state)) AS customer_state, g.grade, g.customer_unique_id
+    FROM grades g JOIN customers c USING (customer_unique_id)
+)""") + f"""
+SELECT customer_state, grade, count(*) AS customer_count,
+       {ratio('count(*)', 'sum(count(*)) OVER (PARTITION BY customer_state)', 4)} AS share
+FROM persons GROUP BY customer_state, grade
+"""
