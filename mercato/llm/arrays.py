@@ -119,11 +119,6 @@ def hash_word(word: str) -> int:
     return int(word_hashes(data, np.array([0, len(data)]))[0][0])
 
 
-def group_min(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Minimum of each run values[first[i]:first[i + 1]]; every run must hold something."""
-    return np.minimum.reduceat(values, first[:-1])
-
-
 def pack(values: np.ndarray) -> bytes:
     """A compressed copy of ``values``, whose bytes of equal weight stand together to pack well."""
     raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()

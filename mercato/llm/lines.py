@@ -5,16 +5,17 @@ shingles.  To find similar lines, each gets a signature of MinHash keys over the
 shingles.  The hashes of a line are put in order once; each band of the hash range
 gives one key, made of the next three hashes from its start on.
 
-Lines with a common key are compared exactly, first with two of them.  Distributed
-union-find joins what is similar.  Where a key then still holds lines of several
-components, all of these are compared, in blocks of bounded size.  One line of each
-component stays: the first in the order of documents.  All steps are DataFrame
-expressions.
+The keys are sorted once, so lines that share one stand side by side.  Each is compared
+exactly with two others of its key, and distributed union-find joins what is
+similar.  Where a key then still holds lines of several components, lines meet again by
+their rarest shingles: two similar lines must have one of these in common, while the
+shingles of a template that many different lines share are common ones.  One line of each component
+stays: the first in the order of documents.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
@@ -24,7 +25,6 @@ from mercato.session import materialize
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
 BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
-BLOCK_LINES, BLOCK_CHARACTERS = 256, 1 << 18  # bounds of one block of the lines that share a key
 MOST_BROADCAST = 1 << 20  # ids of lines to compare; a million take about 85 MB on an executor
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
@@ -53,62 +53,78 @@ def _keys(lines: DataFrame) -> DataFrame:
         for i, end in enumerate([*_STARTS[1:], _STARTS[0]])]).alias("keys"))
 
 
-def _meeting_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of lines to compare first, ``a < b``, and the keys for which they are not all pairs.
+def _shared_keys(lines: DataFrame) -> DataFrame:
+    """The keys that several different lines have, with these lines: ``key, line_id``.
 
-    The pairs join each line with two of those that share a key with it, which
-    is every pair of up to three lines.  Of longer keys all lines are returned:
-    ``key, line_id``.
+    Few lines are like others, so nearly all keys end here, after their only shuffle.
     """
-    keys = materialize(_keys(lines)).select("line_id", F.explode("keys").alias("key")).where("key IS NOT NULL")
-    shared = materialize(keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                                 F.count("*").alias("n")).where("low != high"))
-    met = keys.join(shared, "key").select("line_id", F.explode(F.array("low", "high")).alias("other"))
-    pairs = materialize(met.where("line_id != other").select(
-        F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct())
-    return pairs, materialize(keys.join(shared.where("n > 3").select("key"), "key").select("key", "line_id").distinct())
-
-
-def _links_between(crowded: DataFrame, parts: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of components with similar lines under a common key: ``a, b``."""
-    members = crowded.join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
-    members = materialize(members.join(texts, "line_id"))
-    blocks = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.greatest(
-        F.ceil(F.count("*") / BLOCK_LINES), F.ceil(F.sum(F.length("line")) / BLOCK_CHARACTERS)).cast("int").alias("blocks"))
-    placed = (members.join(blocks.where("low != high").select("key", "blocks"), "key")
-              .withColumn("own", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("i", F.least("own", "block")).withColumn("j", F.greatest("own", "block")))
-    held = placed.groupBy("key", "i", "j").agg(F.collect_list(F.struct("own", "component", "size", "line")).alias("held"))
-    runs = _RUNS.format(line="x.line")
-    cut = held.select("i", "j", F.explode(F.array(F.expr(
-        f"transform(held, x -> struct(x.own, x.component, x.size, {runs} AS runs))"))).alias("held"))
-    similar = f"""least(a.size, b.size) >= {threshold} * greatest(a.size, b.size) AND size(array_intersect(a.runs, b.runs))
-        >= {threshold} * (a.size + b.size - size(array_intersect(a.runs, b.runs)))"""
-    # Each pair of lines once: within a block by the order of components.
-    return cut.select(F.explode(F.expr(f"""array_distinct(flatten(transform(filter(held, a -> a.own = i), a -> transform(
-        array_distinct(transform(filter(held, b -> b.own = j AND (a.component < b.component OR i < j AND a.component > b.component)
-            AND {similar}), b -> b.component)), c -> struct(a.component AS a, c AS b)))))""")).alias("link")).select("link.*")
+    # Unlike explode, this adds no filter on the keys, which would move below them and compute them twice.
+    keys = _keys(lines).select("line_id", F.explode_outer("keys").alias("key")).where("key IS NOT NULL")
+    beside = Window.partitionBy("key").orderBy("line_id")
+    return materialize(keys.select("key", "line_id", F.lag("line_id").over(beside).alias("before"),
+                                   F.lead("line_id").over(beside).alias("after"))
+                       .where("before != line_id OR after != line_id").select("key", "line_id").distinct())
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs of lines ``a, b`` that are similar by all their shingles."""
+    both = pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b").where(
+        F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
+    runs = [F.expr(_RUNS.format(line=f"line_{x}")) for x in "ab"]
+    # Written before it is filtered: a filter would move below and compute the sets again.
+    common = materialize(both.select("a", "b", F.size(F.array_intersect(*runs)).alias("common"),
+                                     (F.col("size_a") + F.col("size_b")).alias("total")))
+    return common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
+
+
+def _links_by_rare_shingles(lines: DataFrame, threshold: float) -> DataFrame:
+    """Verified links between lines of different components: ``a, b``.
+
+    ``lines`` has ``line_id, component, line``.  Similar lines have so many shingles in
+    common that some of these are among the rarest of both.  Where the first of them stands in
+    the order of rarity bounds how many can follow, so most pairs end there.
+    """
+    sets = materialize(lines.select("line_id", "component", F.array_distinct(F.expr(_RUNS.format(line="line"))).alias("runs")))
+    shingles = sets.select("line_id", "component", F.size("runs").alias("size"), F.explode_outer("runs").alias("shingle"))
+    known = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    rare_first = Window.partitionBy("line_id").orderBy(F.coalesce("n", F.lit(1)), "shingle")
+    prefix = materialize(shingles.join(known, "shingle", "left").withColumn("rank", F.row_number().over(rare_first))
+                         .where(f"n IS NOT NULL AND rank <= size - ceil(size * {threshold}) + 1")
+                         .select("shingle", "line_id", "component", "size", "rank"))
+    a, b = (prefix.toDF("shingle", x, f"part_{x}", f"size_{x}", f"rank_{x}") for x in "ab")
+    least = threshold / (1 + threshold)  # of both sizes, to be in common
+    pairs = materialize(a.join(b, "shingle").where(
+        f"part_a < part_b AND 1 + least(size_a - rank_a, size_b - rank_b) >= {least} * (size_a + size_b) - 1e-6")
+        .select("a", "b").distinct())
+    both = pairs.join(sets.select(F.col("line_id").alias("a"), F.col("runs").alias("runs_a")), "a").join(
+        sets.select(F.col("line_id").alias("b"), F.col("runs").alias("runs_b")), "b")
+    common = materialize(both.select("a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("common"),
+                                     (F.size("runs_a") + F.size("runs_b")).alias("total")))
+    return common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
 
 
 def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     """Verified links that join all similar lines that share a key: ``a, b``."""
-    pairs, crowded = _meeting_lines(lines)
+    shared = _shared_keys(lines)
     release_unused(lines.sparkSession)
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
+    wanted = materialize(shared.select("line_id").distinct())
     if wanted.count() <= MOST_BROADCAST:  # else the text of every line is shuffled
         wanted = F.broadcast(wanted)
     texts = materialize(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
                         .withColumn("size", F.size(F.array_distinct(F.expr(_RUNS.format(line="line"))))))
-    both = pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b").where(
-        F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
-    runs = [F.expr(_RUNS.format(line=f"line_{x}")) for x in "ab"]
-    # Written before it is filtered: a filter would move below and compute the sets again.
-    common = materialize(both.select("a", "b", F.size(F.array_intersect(*runs)).alias("common"),
-                                     (F.col("size_a") + F.col("size_b")).alias("total")))
-    links = common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
+
+    # The first line of a key and the one before: every pair of up to three lines.
+    in_key = Window.partitionBy("key").orderBy("line_id")
+    met = (shared.select("line_id", F.first("line_id").over(in_key).alias("first"), F.lag("line_id").over(in_key).alias("before"))
+           .select("line_id", F.explode(F.array("first", "before")).alias("other")).where("other != line_id"))
+    links = _similar(met.select(F.col("other").alias("a"), F.col("line_id").alias("b")).distinct(), texts, threshold)
     parts = connected_components(links).toDF("line_id", "component")
-    return parts.toDF("a", "b").union(materialize(_links_between(crowded, parts, texts, threshold).distinct()))
+
+    members = materialize(shared.join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
+    open_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                           F.max("component").alias("high")).where("n > 3 AND low != high")
+    unsettled = members.join(open_keys.select("key"), "key", "left_semi").select("line_id", "component").distinct()
+    return parts.toDF("a", "b").union(_links_by_rare_shingles(unsettled.join(texts, "line_id"), threshold))
 
 
 def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,7 +139,7 @@ def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFr
 
     Equal lines are recognised by a 64-bit hash.
     """
-    lines = document_lines(documents).where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
+    lines = document_lines(documents).where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
     parts = connected_components(_similar_lines(lines, threshold)).toDF("line_id", "component")
     release_unused(documents.sparkSession)
     order = F.expr("coalesce(cast(doc_id AS decimal(20,0)), 9223372036854775808BD) * 2147483648BD + line_no")  # nulls last

@@ -70,8 +70,7 @@ def test_short_lines_that_differ_at_the_end(spark):
     assert {i: r["removed"] for i, r in rows.items()} == {0: [], 1: [0], 2: [], 3: [0], 4: []}
 
 
-def test_similar_lines_among_many_of_one_template(spark, monkeypatch):
-    monkeypatch.setattr("mercato.llm.lines.BLOCK_LINES", 16)
+def test_similar_lines_among_many_of_one_template(spark):
     rng = random.Random(3)
     name = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
     template, texts = name(123), []
@@ -80,3 +79,10 @@ def test_similar_lines_among_many_of_one_template(spark, monkeypatch):
         texts += [notice, notice[:-1] + "."]
     rows = by_id(repeated_lines(documents(spark, texts)))
     assert {i: r["removed"] for i, r in rows.items()} == expected_removals(texts)
+
+
+def test_blank_lines_stay_with_any_line_end(spark):
+    texts = ["one line\r\n\r\ntwo lines\r\n\r\nmore", "\t\r\n \x0b\r\nother text\r\n\t\r\nand more"]
+    rows = by_id(repeated_lines(documents(spark, texts)))
+    assert {i: r["removed"] for i, r in rows.items()} == {0: [], 1: []}
+    assert {i: r["text"] for i, r in by_id(drop_repeated_lines(documents(spark, texts))).items()} == dict(enumerate(texts))
