@@ -6,11 +6,15 @@ shingles.  The hashes of a line are put in order once; each band of the hash ran
 gives one key, made of the next three hashes from its start on.
 
 The keys are sorted once, so lines that share one stand side by side.  Each is compared
-exactly with two others of its key, and distributed union-find joins what is
-similar.  Where a key then still holds lines of several components, lines meet again by
-their rarest shingles: two similar lines must have one of these in common, while the
-shingles of a template that many different lines share are common ones.  One line of each component
-stays: the first in the order of documents.  All steps are DataFrame expressions.
+with two others of its key, and distributed union-find joins what is similar.  Where
+a key then still holds lines of several components, these are compared as well.  Comparing
+starts with a sketch of a line, its smallest hashes, which rules out nearly all dissimilar
+pairs; the others are verified exactly.
+
+The lines of a very crowded key meet by their rarest shingles instead: two similar lines must
+have one of these in common, while the shingles of a template that many different lines share
+are common ones.  One line of each component stays: the first in the order of documents.  All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from mercato.session import materialize
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
 BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
+MOST_COMPARED = 256  # lines of a key that are compared with each other; more meet by their rarest shingles
+SKETCH = 32  # smallest hashes of a line; similar lines share about 28 of them, and hardly ever fewer than half
 MOST_BROADCAST = 1 << 20  # ids of lines to compare; a million take about 85 MB on an executor
 _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
@@ -66,14 +72,20 @@ def _shared_keys(lines: DataFrame) -> DataFrame:
                        .where("before != line_id OR after != line_id").select("key", "line_id").distinct())
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _may_be_similar(a: str, b: str, threshold: float) -> str:
+    """Whether two lines can be similar, by their numbers of shingles and their sketches."""
+    return f"""least({a}.size, {b}.size) >= {threshold} * greatest({a}.size, {b}.size) AND
+        2 * size(array_intersect({a}.sketch, {b}.sketch)) >= least(size({a}.sketch), size({b}.sketch))"""
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs of lines ``a, b`` that are similar by all their shingles."""
-    both = pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b").where(
-        F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b"))
-    runs = [F.expr(_RUNS.format(line=f"line_{x}")) for x in "ab"]
+    side = lambda x: texts.select(F.col("line_id").alias(x), F.struct("line", "size", "sketch").alias(f"of_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_be_similar("of_a", "of_b", threshold))
+    runs = [F.expr(_RUNS.format(line=f"of_{x}.line")) for x in "ab"]
     # Written before it is filtered: a filter would move below and compute the sets again.
     common = materialize(both.select("a", "b", F.size(F.array_intersect(*runs)).alias("common"),
-                                     (F.col("size_a") + F.col("size_b")).alias("total")))
+                                     F.expr("of_a.size + of_b.size").alias("total")))
     return common.where(F.col("common") >= threshold * (F.col("total") - F.col("common"))).select("a", "b")
 
 
@@ -110,21 +122,31 @@ def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
     wanted = materialize(shared.select("line_id").distinct())
     if wanted.count() <= MOST_BROADCAST:  # else the text of every line is shuffled
         wanted = F.broadcast(wanted)
+    runs = F.sort_array(F.array_distinct(F.expr(_RUNS.format(line="line"))))
     texts = materialize(lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-                        .withColumn("size", F.size(F.array_distinct(F.expr(_RUNS.format(line="line"))))))
+                        .select("line_id", "line", F.transform(F.array(runs), lambda r: F.struct(
+                            F.size(r).alias("size"), F.slice(r, 1, SKETCH).alias("sketch")))[0].alias("of"))
+                        .select("line_id", "line", "of.*"))
 
     # The first line of a key and the one before: every pair of up to three lines.
     in_key = Window.partitionBy("key").orderBy("line_id")
     met = (shared.select("line_id", F.first("line_id").over(in_key).alias("first"), F.lag("line_id").over(in_key).alias("before"))
            .select("line_id", F.explode(F.array("first", "before")).alias("other")).where("other != line_id"))
-    links = _similar(met.select(F.col("other").alias("a"), F.col("line_id").alias("b")).distinct(), texts, threshold)
+    links = _verified(met.select(F.col("other").alias("a"), F.col("line_id").alias("b")).distinct(), texts, threshold)
     parts = connected_components(links).toDF("line_id", "component")
 
     members = materialize(shared.join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
-    open_keys = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+    unsettled = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                            F.max("component").alias("high")).where("n > 3 AND low != high")
-    unsettled = members.join(open_keys.select("key"), "key", "left_semi").select("line_id", "component").distinct()
-    return parts.toDF("a", "b").union(_links_by_rare_shingles(unsettled.join(texts, "line_id"), threshold))
+    small = members.join(unsettled.where(F.col("n") <= MOST_COMPARED).select("key"), "key").join(
+        texts.select("line_id", F.struct("size", "sketch").alias("of")), "line_id")
+    a, b = small.alias("a"), small.alias("b")
+    pairs = a.join(b, F.expr("a.key = b.key AND a.component < b.component AND "
+                             + _may_be_similar("a.of", "b.of", threshold))).selectExpr("a.line_id AS a", "b.line_id AS b")
+    crowd = members.join(unsettled.where(F.col("n") > MOST_COMPARED).select("key"), "key", "left_semi").select(
+        "line_id", "component").distinct().join(texts.select("line_id", "line"), "line_id")
+    return (parts.toDF("a", "b").union(_verified(materialize(pairs.distinct()), texts, threshold))
+            .union(_links_by_rare_shingles(crowd, threshold)))
 
 
 def repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

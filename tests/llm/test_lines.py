@@ -1,7 +1,8 @@
 import random
 
+import pytest
 from documents import by_id, documents
-from mercato.llm.lines import drop_repeated_lines, repeated_lines
+from mercato.llm.lines import MOST_COMPARED, drop_repeated_lines, repeated_lines
 
 
 def shingles(line):
@@ -70,11 +71,13 @@ def test_short_lines_that_differ_at_the_end(spark):
     assert {i: r["removed"] for i, r in rows.items()} == {0: [], 1: [0], 2: [], 3: [0], 4: []}
 
 
-def test_similar_lines_among_many_of_one_template(spark):
+@pytest.mark.parametrize("most", [MOST_COMPARED, 16])
+def test_similar_lines_among_many_of_one_template(spark, monkeypatch, most):
+    monkeypatch.setattr("mercato.llm.lines.MOST_COMPARED", most)
     rng = random.Random(3)
     name = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
     template, texts = name(123), []
-    for _ in range(200):
+    for _ in range(120):
         notice = template + name(16)
         texts += [notice, notice[:-1] + "."]
     rows = by_id(repeated_lines(documents(spark, texts)))
