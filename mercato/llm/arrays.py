@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20  # text handled at once by the array passes; bounds a worker's memory
+SLICE_BYTES = 1 << 18  # text handled at once by the array passes; bounds a worker's memory
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

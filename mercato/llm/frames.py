@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+PART_BYTES = 8 << 20  # rows handled at once, unless a single row is longer; bounds a worker's memory
+
+
 def document_texts(documents: DataFrame) -> DataFrame:
     """Only the id and the text of ``documents``, whatever other columns it carries."""
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` with about ``PART_BYTES`` each, cut alike whenever the batch is the same."""
+    step = max(1, len(batch) * PART_BYTES // max(batch.nbytes, PART_BYTES))
+    for start in range(0, len(batch), step):
+        yield batch.slice(start, step)
+
+
 def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``work`` to every Arrow batch; it returns the columns of ``schema`` as lists or arrays."""
+    """Apply ``work`` to parts of every Arrow batch; it returns the columns of ``schema`` as lists or arrays."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -24,8 +34,10 @@ def map_batches(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = work(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in arrow], schema=arrow)
+            for part in _parts(batch):
+                made = work(part)
+                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], type=f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker stays for the next task
 
     return frame.mapInArrow(run, schema)
 

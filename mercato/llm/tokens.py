@@ -26,6 +26,7 @@ from mercato.llm.frames import document_texts, map_batches, map_rows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 << 20  # text of a block, unless a single text is longer
+KNOWN_WORDS = 1 << 17  # words whose ids a task remembers at most
 
 # Characters of Unicode white space beyond ASCII, in UTF-8
 _WIDE_SPACES = [c.encode() for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -127,6 +128,8 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     word = raw[end:end + n]
                     end += n
                     if word not in known:
+                        if len(known) >= KNOWN_WORDS:
+                            known.clear()
                         known[word] = encoding.encode_ordinary(word.decode())
                     found.append(known[word])
                 sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
