@@ -2,8 +2,9 @@
 
 Two lines are similar by the Jaccard similarity of their sets of nine-character
 shingles.  To find similar lines, each gets a signature of MinHash keys over these
-shingles.  The hashes of a line are put in order once; each band of the hash range
-gives one key, made of the next three hashes from its start on.
+shingles; of a line with many words, those that begin a word stand for all.  The hashes
+of a line are put in order once; each band of the hash range gives one key, made of the next
+three hashes from its start on.
 
 The keys are sorted once, so lines that share one stand side by side.  Each is compared
 with two others of its key, and distributed union-find joins what is similar.  Where
@@ -29,6 +30,7 @@ from mercato.session import materialize
 SHINGLE = 9  # characters
 THRESHOLD = 0.8
 BANDS, ROWS = 9, 3  # a pair at the threshold shares a key with a chance of 1 - (1 - 0.8 ** 3) ** 9 = 0.998
+FEW_WORDS = 40  # lines with fewer get their keys from all shingles, longer ones from those that begin a word
 MOST_COMPARED = 256  # lines of a key that are compared with each other; more meet by their rarest shingles
 SKETCH = 32  # smallest hashes of a line; similar lines share about 28 of them, and hardly ever fewer than half
 MOST_BROADCAST = 1 << 20  # ids of lines to compare; a million take about 85 MB on an executor
@@ -38,6 +40,10 @@ _STARTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 _RUNS = (f"transform(array(encode({{line}}, 'UTF-32')), w -> transform(sequence(1, greatest(octet_length(w) - {4 * SHINGLE - 1}, 1), 4),"
          f" p -> xxhash64(substring(w, p, {4 * SHINGLE}))))[0]")
 
+# The same of the runs that begin a word, if these are many enough to stand for all; no line end is special
+_KEY_RUNS = (r"transform(array(regexp_extract_all({line}, '(?s)(?<!\\S)(?=(\\S.{{8}}))', 1)), w -> if(size(w) >= "
+             + str(FEW_WORDS) + ", transform(w, x -> xxhash64(x)), " + _RUNS + "))[0]")
+
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """Every line with its place, counted from 0: ``doc_id, text_hash, line_no, line``."""
@@ -49,7 +55,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
 def _keys(lines: DataFrame) -> DataFrame:
     """The keys of each line, one per row: ``line_id, key``."""
     marked = lines.select("line_id", F.sort_array(F.concat(
-        F.array_distinct(F.expr(_RUNS.format(line="line"))), F.array(*map(F.lit, _STARTS)))).alias("marked"))
+        F.array_distinct(F.expr(_KEY_RUNS.format(line="line"))), F.array(*map(F.lit, _STARTS)))).alias("marked"))
     begin = marked.select("line_id", "marked", *[
         F.array_position("marked", start).cast("int").alias(f"from_{i}") for i, start in enumerate(_STARTS)])
     following = lambda i, step: F.get("marked", F.col(f"from_{i}") + step)
@@ -134,6 +140,7 @@ def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
            .select("line_id", F.explode(F.array("first", "before")).alias("other")).where("other != line_id"))
     links = _verified(met.select(F.col("other").alias("a"), F.col("line_id").alias("b")).distinct(), texts, threshold)
     parts = connected_components(links).toDF("line_id", "component")
+    release_unused(lines.sparkSession)
 
     members = materialize(shared.join(parts, "line_id", "left").withColumn("component", F.coalesce("component", "line_id")))
     unsettled = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
@@ -145,7 +152,9 @@ def _similar_lines(lines: DataFrame, threshold: float) -> DataFrame:
                              + _may_be_similar("a.of", "b.of", threshold))).selectExpr("a.line_id AS a", "b.line_id AS b")
     crowd = members.join(unsettled.where(F.col("n") > MOST_COMPARED).select("key"), "key", "left_semi").select(
         "line_id", "component").distinct().join(texts.select("line_id", "line"), "line_id")
-    return (parts.toDF("a", "b").union(_verified(materialize(pairs.distinct()), texts, threshold))
+    pairs = materialize(pairs.distinct())
+    release_unused(lines.sparkSession)
+    return (parts.toDF("a", "b").union(_verified(pairs, texts, threshold))
             .union(_links_by_rare_shingles(crowd, threshold)))
 
 
