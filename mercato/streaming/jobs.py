@@ -38,10 +38,17 @@ def _run(df: DataFrame, name: str, state: str, sink) -> None:
         raise query.exception()
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a table has no rows yet; any other fault in reading it must not pass for that."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_or_empty(spark: SparkSession, path: str, keys, columns, schema: str) -> DataFrame:
     try:
         return read_latest(spark, path, keys, columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -151,8 +158,9 @@ def orders_upsert(spark: SparkSession, source: str, state: str, files_per_batch:
                 known = (spark.read.parquet(target).where(F.col(BATCH) < batch_id).select("order_id")
                          .join(fresh.select("order_id"), "order_id", "left_semi"))
                 fresh = fresh.join(known, "order_id", "left_anti")
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if not _is_missing(error):
+                    raise
             fresh.select(*columns).withColumn(BATCH, F.lit(batch_id)).write.mode("append") \
                 .partitionBy(BATCH).parquet(target)
         finally:
@@ -165,7 +173,9 @@ def orders_upsert(spark: SparkSession, source: str, state: str, files_per_batch:
     query.awaitTermination()
     try:
         table = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], SCHEMAS["shop_orders"])
     # A batch re-run after a failure may have appended its rows twice; they are identical.
     return table.select(*columns).dropDuplicates(["order_id"])
