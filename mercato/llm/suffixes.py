@@ -1,15 +1,23 @@
-"""Repeated passages, found by sorting the strings that may be repeated.
+"""Repeated passages, found with longest previous factors.
 
 A byte is removed when a string of ``length`` bytes around it also starts in an
-earlier document.  In sorted order equal strings stand together, the one of the
-earliest document first.  As only matches of ``length`` bytes count, suffixes are
-compared that far.
+earlier document.  The suffixes of the texts are put in order; for each, the nearest
+ones before and after it that stand in an earlier document share the most with it.
+Where that longest previous factor reaches ``length``, the string is a repeat.
 
 Few suffixes can have a match.  In every string the 24 bytes with the smallest
-hash are its anchor, so equal strings have equal anchors.  First the anchors of
-all documents are compared as hashes; then only the text around anchors that
-occur in several documents is sorted.  Text around one anchor is sorted in one task,
-but where an anchor is very frequent, its strings are dealt out by their own hash.
+hash are its anchor, so equal strings have equal anchors.  Three steps narrow down
+what is put in order:
+
+1. The anchors of all documents are compared as hashes.
+2. Neighbouring strings around one anchor form a run.  Runs whose anchor occurs in several
+   documents are compared as hashes.  A run that stands in an earlier document is a
+   repeat as a whole.
+3. The text of each different run is sent once, by the block that has its earliest
+   document, and put in order with the others around its anchor.
+
+Where an anchor is very frequent, its strings are runs of their own, dealt out by their own hash,
+so that no task receives all text around a passage that many documents share.
 """
 
 from __future__ import annotations
@@ -18,18 +26,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.arrays import gather, pack, prefix_hashes, slices, span_hashes, unpack, utf8_buffer
+from mercato.llm.arrays import gather, mix, pack, powers, prefix_hashes, slices, span_hashes, unpack, utf8_buffer
 from mercato.llm.frames import document_texts
 
 LENGTH = 50  # bytes of a passage that counts as repeated
 ANCHOR = 24  # bytes
 FREQUENT = 64  # an anchor is, from more places in a block or more blocks than this
 BLOCK_BYTES = 8 << 20  # text handled at once, about
+PARTS = 4  # of a bucket, put in order one after the other to save memory
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: such a document is later than all others
-_PLACE = np.uint64((1 << 28) - 1)
+_PLACE = np.uint64((1 << 31) - 1)  # longer than any text
 
 
 @dataclass
@@ -46,27 +56,28 @@ class Runs:
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """The runs of all strings of ``length`` bytes within the documents."""
-    size = np.maximum(0, np.diff(offsets) - length + 1)
-    none = np.zeros(0, dtype=np.int64)
-    if not size.any():
+    if len(data) < length:
+        none = np.zeros(0, dtype=np.int64)
         return Runs(data, none, none, none.astype(np.uint64), none.astype(np.uint64), none)
     prefix = prefix_hashes(data)
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(prefix, at, at + ANCHOR)
-    least = (hashes & ~_PLACE) | (at.astype(np.uint64) & _PLACE)
+    hashes = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * powers(len(data))[1][:len(data) - ANCHOR + 1])
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     width, step = length - ANCHOR + 1, 1
     while 2 * step <= width:
         least = np.minimum(least[:-step], least[step:])
         step *= 2
     if width > step:
         least = np.minimum(least[:len(least) - (width - step)], least[width - step:])
-    starts = gather(offsets[:-1], size)
-    doc = np.repeat(np.arange(len(size)), size)
-    place = least[starts] & _PLACE
-    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])]))
-    first, count = starts[new], np.diff(np.append(new, len(starts)))
-    ahead = (place[new].astype(np.int64) - first) & int(_PLACE)
-    return Runs(data, first, count, hashes[first + ahead], span_hashes(prefix, first, first + count + length - 1), doc[new])
+    least &= _PLACE
+    new = np.concatenate([[True], least[1:] != least[:-1]])
+    for edges in (offsets[:-1], np.maximum(offsets[1:] - length + 1, offsets[:-1])):
+        new[edges[edges < len(new)]] = True
+    first = np.flatnonzero(new)
+    count, doc = np.diff(np.append(first, len(new))), np.searchsorted(offsets, first, side="right") - 1
+    whole = first + length <= offsets[doc + 1]  # not across the end of a document
+    first, count, doc = first[whole], count[whole], doc[whole]
+    return Runs(data, first, count, hashes[least[first].astype(np.int64)],
+                span_hashes(prefix, first, first + count + length - 1), doc)
 
 
 def _select(runs: Runs, own: np.ndarray) -> Runs:
@@ -160,82 +171,181 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
         for name, wanted in (("anchors", shared), ("frequent", frequent))})
 
 
-def _shared_texts(length: int, buckets: int, keep: int):
-    """The distinct runs of a block around shared anchors, each with its earliest document."""
+def _rows(block: int, hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """The ``columns`` of a block packed into one row for each bucket of ``hashes``."""
+    rows = [(i, at) for i, at in enumerate(_by_bucket(hashes, buckets)) if len(at)]
+    return pa.table({"block": pa.array([block] * len(rows), pa.int64()), "bucket": pa.array([i for i, _ in rows], pa.int32())} | {
+        name: pa.array([(_pack_sorted if name == "content" else pack)(values[at]) for _, at in rows], pa.binary())
+        for name, values in columns.items()})
 
-    def texts(documents: pa.Table, anchors: pa.Table) -> pa.Table:
-        shared, frequent = (np.sort(np.concatenate([np.zeros(0, dtype=np.uint64)] + [_unpack_sorted(x) for x in anchors[c].to_pylist()]))
-                            for c in ("anchors", "frequent"))
+
+def _column(table: pa.Table, name: str, kind: type = np.uint64) -> list[np.ndarray]:
+    """The unpacked values of a column, row by row; a null is empty."""
+    read = _unpack_sorted if name in ("content", "anchors", "frequent") else lambda packed: unpack(packed, kind)
+    return [read(x) if x is not None else np.zeros(0, dtype=kind) for x in table[name].to_pylist()]
+
+
+def _joined(parts: list[np.ndarray], kind: type = np.uint64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=kind), *parts])
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``values``, and where."""
+    if not len(values):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    at = np.searchsorted(values, wanted).clip(max=len(values) - 1)
+    known = np.flatnonzero(values[at] == wanted)
+    return known, at[known]
+
+
+def _shared_runs(length: int, buckets: int, keep: int):
+    """Hashes of a block's distinct runs around shared anchors, each with its earliest document.
+
+    ``open`` tells whether more must be known of a run that no other block has.
+    """
+
+    def shared_runs(documents: pa.Table, anchors: pa.Table) -> pa.Table:
+        shared, frequent = (np.sort(_joined(_column(anchors, c))) for c in ("anchors", "frequent"))
         parts = []
         for ids, runs in _each_part(documents, length) if len(shared) else ():
-            short = runs.anchor >> np.uint64(64 - keep)
-            own = np.flatnonzero(shared[np.searchsorted(shared, short).clip(max=len(shared) - 1)] == short)
-            runs = _split_frequent(_select(runs, own), frequent, length, keep)
-            content, at, doc = _least(runs.content, ids[runs.doc])
-            size = runs.count[at] + length - 1
-            parts.append((runs.anchor[at], content, doc, size, runs.data[gather(runs.first[at], size)]))
-        rows = {"block": [], "bucket": [], "content": [], "doc": [], "size": [], "text": [], "frequent": []}
-        if parts:
-            anchor, content, doc, size = (np.concatenate([p[i] for p in parts]) for i in range(4))
-            data = np.concatenate([p[4] for p in parts])
-            content, at, doc = _least(content, doc)
-            start, size = (np.cumsum(size) - size)[at], size[at]
-            for i, own in enumerate(_by_bucket(anchor[at], buckets)):
-                if len(own):
-                    rows["frequent"].append(b"" if rows["block"] else pack(frequent))  # once for the block
-                    rows["block"].append(documents["block"][0].as_py())
-                    rows["bucket"].append(i)
-                    rows["content"].append(pack(content[own]))
-                    rows["doc"].append(pack(doc[own]))
-                    rows["size"].append(pack(size[own]))
-                    rows["text"].append(pack(data[gather(start[own], size[own])]))
-        return pa.table(rows, schema=pa.schema([("block", pa.int64()), ("bucket", pa.int32())] + [
-            (c, pa.binary()) for c in ("content", "doc", "size", "text", "frequent")]))
+            runs = _select(runs, _find(shared, runs.anchor >> np.uint64(64 - keep))[0])
+            runs = _split_frequent(runs, frequent, length, keep)
+            content, at, low = _least(runs.content, ids[runs.doc])
+            high = ~_least(runs.content, ~ids[runs.doc])[2]
+            parts.append((content, low, high, runs.anchor[at] != content))
+        content, low, high, several = (_joined([p[i] for p in parts], k) for i, k in enumerate(
+            (np.uint64, np.int64, np.int64, bool)))
+        distinct, at, least = _least(content, low)
+        most = ~_least(content, ~high)[2]
+        table = _rows(documents["block"][0].as_py() if len(documents) else 0, distinct, buckets,
+                      content=distinct, doc=least, open=several[at] | (least != most))
+        first = [_pack_sorted(frequent)] + [None] * (len(table) - 1)  # once for the block
+        return table.append_column("frequent", pa.array(first[:len(table)], pa.binary()))
+
+    return shared_runs
+
+
+def _earliest_runs(table: pa.Table) -> pa.Table:
+    """For the runs of each block the earliest document of all blocks; without those found in one document only."""
+    contents, docs, still = _column(table, "content"), _column(table, "doc", np.int64), _column(table, "open", bool)
+    distinct, _, least = _least(np.concatenate(contents), np.concatenate(docs))
+    blocks = np.zeros(len(distinct), dtype=np.int64)
+    at = [np.searchsorted(distinct, content) for content in contents]
+    for own in at:
+        blocks[own] += 1
+    kept = [still[i] | (blocks[own] > 1) for i, own in enumerate(at)]
+    return pa.table({
+        "block": table["block"], "frequent": table["frequent"],
+        "content": pa.array([_pack_sorted(c[k]) for c, k in zip(contents, kept, strict=True)], pa.binary()),
+        "doc": pa.array([pack(least[own[k]]) for own, k in zip(at, kept, strict=True)], pa.binary())})
+
+
+def _known_runs(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`_earliest_runs` tells a block: runs in order, their earliest documents, and frequent anchors."""
+    content, doc = _joined(_column(found, "content")), _joined(_column(found, "doc", np.int64), np.int64)
+    order = np.argsort(content)
+    return content[order], doc[order], np.sort(_joined(_column(found, "frequent")))
+
+
+def _first_texts(length: int, buckets: int, keep: int):
+    """The text of those runs whose earliest document is in this block."""
+
+    def texts(documents: pa.Table, found: pa.Table) -> pa.Table:
+        content, doc, frequent = _known_runs(found)
+        sent, parts = np.zeros(len(content), dtype=bool), []
+        for ids, runs in _each_part(documents, length) if len(content) else ():
+            runs = _split_frequent(runs, frequent, length, keep)
+            own, at = _find(content, runs.content)
+            new = (ids[runs.doc[own]] == doc[at]) & (runs.anchor[own] != runs.content[own]) & ~sent[at]
+            at, first = np.unique(at[new], return_index=True)
+            own = own[new][first]
+            sent[at] = True
+            size = runs.count[own] + length - 1
+            parts.append((runs.anchor[own], content[at], doc[at], size, runs.data[gather(runs.first[own], size)]))
+        anchor, content, doc, size, data = (_joined([p[i] for p in parts], k) for i, k in enumerate(
+            (np.uint64, np.uint64, np.int64, np.int64, np.uint8)))
+        part = (anchor // np.uint64(buckets) % np.uint64(PARTS)).astype(np.uint8)
+        order, start = np.argsort(content), np.cumsum(size) - size
+        rows = [(i, order[at]) for i, at in enumerate(_by_bucket(anchor[order], buckets)) if len(at)]
+        block = documents["block"][0].as_py() if rows else 0
+        return pa.table({
+            "block": pa.array([block] * len(rows), pa.int64()), "bucket": pa.array([i for i, _ in rows], pa.int32()),
+            "content": pa.array([_pack_sorted(content[at]) for _, at in rows], pa.binary()),
+            "part": pa.array([pack(part[at]) for _, at in rows], pa.binary()),
+            "doc": pa.array([pack(doc[at]) for _, at in rows], pa.binary()),
+            "size": pa.array([pack(size[at].astype(np.uint32)) for _, at in rows], pa.binary()),
+            "text": pa.array([pack(data[gather(start[at], size[at])]) for _, at in rows], pa.binary())})
 
     return texts
 
 
-def earliest_factors(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each suffix the smallest document with a suffix that agrees with it for ``length`` bytes.
+def _nearest_earlier(docs: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
+    """Bytes that each suffix has in common with the nearest one before it, in order, of an earlier document.
+
+    ``common`` holds what neighbours share.  Every suffix steps back over those of later
+    documents by the steps these have taken themselves, and gives up, with 0, where
+    fewer than ``length`` bytes are left in common.
+    """
+    at, shared = np.arange(len(docs)) - 1, common.copy()
+    going = np.flatnonzero(shared >= length)
+    while True:
+        going = going[docs[at[going]] >= docs[going]]
+        if not len(going):
+            return np.where(shared >= length, shared, 0)
+        before = at[going]
+        shared[going], at[going] = np.minimum(shared[going], shared[before]), at[before]
+        going = going[shared[going] >= length]
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """For each suffix the length of the longest factor that also starts in an earlier document.
 
-    The suffixes are put in order by their bytes, then by document.  One that
-    agrees with the entry before it has an earlier or equal match there, and so
-    on up to the first of its kind.
+    Suffixes are compared for ``length`` bytes; a shorter factor counts as 0.
     """
     if not len(starts):
-        return docs
+        return np.zeros(0, dtype=np.int64)
     steps = [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]
     words = np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1))
     keys = [words[starts + s].copy().view(">u8").ravel().astype(np.uint64) for s in steps]
-    order = np.lexsort((docs, *reversed(keys)))
-    new = np.zeros(len(order), dtype=bool)
-    new[0] = True
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
-    least = np.empty_like(docs)
-    least[order] = docs[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-    return least
+    order = np.lexsort(keys[::-1])
+    common = np.full(len(order), length)
+    common[0] = 0
+    for step, key in zip(reversed(steps), reversed(keys), strict=True):
+        unlike = key[order[1:]] ^ key[order[:-1]]
+        at = np.flatnonzero(unlike)
+        common[at + 1] = step + sum((unlike[at] < np.uint64(1 << 8 * i)).astype(np.int64) for i in range(1, 8))
+    docs = docs[order]
+    before = _nearest_earlier(docs, common, length)
+    after = _nearest_earlier(docs[::-1], np.append(0, common[:0:-1]), length)[::-1]
+    longest = np.empty(len(order), dtype=np.int64)
+    longest[order] = np.maximum(before, after)
+    return longest
 
 
 def _factors(length: int):
-    """For each string of the runs sent by a block, the earliest document that holds it."""
+    """The runs sent by each block that hold repeats, with a bit for each of their strings."""
 
     def factors(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        content, doc, size = (np.concatenate([unpack(r[c], k) for r in rows])
-                              for c, k in (("content", np.uint64), ("doc", np.int64), ("size", np.int64)))
-        data = np.concatenate([unpack(r["text"]) for r in rows])
-        distinct, at, least = _least(content, doc)
-        start, count = (np.cumsum(size) - size)[at], size[at] - length + 1
-        earliest = earliest_factors(data, gather(start, count), np.repeat(least, count), length)
-        begin, out = np.cumsum(count) - count, []
-        for r in rows:
-            own = np.searchsorted(distinct, unpack(r["content"], np.uint64))
-            out.append(pack(earliest[gather(begin[own], count[own])]))
-        return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64()),
-                         "content": pa.array([r["content"] for r in rows], pa.binary()),
-                         "size": pa.array([r["size"] for r in rows], pa.binary()), "earliest": pa.array(out, pa.binary()),
-                         "frequent": pa.array([r["frequent"] for r in rows], pa.binary())})
+        contents, sizes = _column(table, "content"), _column(table, "size", np.uint32)
+        size, doc, part = np.concatenate(sizes).astype(np.int64), np.concatenate(_column(table, "doc", np.int64)), np.concatenate(
+            _column(table, "part", np.uint8))
+        data = np.concatenate(_column(table, "text", np.uint8))
+        start, count = np.cumsum(size) - size, size - length + 1
+        begin = np.cumsum(count) - count
+        repeated = np.zeros(int(count.sum()), dtype=bool)
+        for i in range(PARTS):
+            own = np.flatnonzero(part == i)
+            repeated[gather(begin[own], count[own])] = previous_factors(
+                data, gather(start[own], count[own]), np.repeat(doc[own], count[own]), length) >= length
+        some = np.add.reduceat(repeated, begin, dtype=np.int64) > 0
+        rows, done = {"content": [], "count": [], "repeated": []}, 0
+        for content in contents:
+            own = np.flatnonzero(some[done:done + len(content)])
+            rows["content"].append(_pack_sorted(content[own]))
+            rows["count"].append(pack(count[own + done].astype(np.uint32)))
+            rows["repeated"].append(pack(np.packbits(repeated[gather(begin[own + done], count[own + done])])))
+            done += len(content)
+        return pa.table({"block": table["block"]} | {k: pa.array(v, pa.binary()) for k, v in rows.items()})
 
     return factors
 
@@ -245,26 +355,30 @@ _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, en
 
 def _remove(length: int, keep: int):
     def remove(documents: pa.Table, found: pa.Table) -> pa.Table:
-        rows = found.to_pylist()
-        none = [np.zeros(0, dtype=np.uint64)]
-        content = np.concatenate([unpack(r["content"], np.uint64) for r in rows] or none)
-        count = np.concatenate([unpack(r["size"], np.int64) for r in rows] or none).astype(np.int64) - length + 1
-        earliest = np.concatenate([unpack(r["earliest"], np.int64) for r in rows] or none).astype(np.int64)
-        frequent = np.concatenate([unpack(r["frequent"], np.uint64) for r in rows if r["frequent"]] or none)
-        order = np.argsort(content)
-        content, begin, count = content[order], (np.cumsum(count) - count)[order], count[order]
+        is_factor = pc.is_valid(found["repeated"])
+        content, earliest, frequent = _known_runs(found.filter(pc.invert(is_factor)))
+        found = found.filter(is_factor)
+        partly, counts = _column(found, "content"), _column(found, "count", np.uint32)
+        repeated = _joined([np.unpackbits(bits)[:int(n.sum())] for bits, n in zip(
+            _column(found, "repeated", np.uint8), counts, strict=True)], np.uint8).astype(bool)
+        partly, count = _joined(partly), _joined(counts, np.int64).astype(np.int64)
+        order = np.argsort(partly)
+        partly, begin = partly[order], (np.cumsum(count) - count)[order]
         ids, data, offsets = _texts(documents)
         removed = np.zeros(len(data) + 1, dtype=np.int32)
         done = 0
         for own, runs in _each_part(documents, length) if len(content) else ():
             runs = _split_frequent(runs, frequent, length, keep)
-            at = np.searchsorted(content, runs.content).clip(max=len(content) - 1)
-            known = np.flatnonzero(content[at] == runs.content)
-            at = at[known]
-            later = earliest[gather(begin[at], count[at])] < np.repeat(own[runs.doc[known]], count[at])
-            hit = gather(runs.first[known], runs.count[known])[later] + done
-            removed[hit] += 1
-            removed[hit + length] -= 1
+            known, at = _find(content, runs.content)
+            later = own[runs.doc[known]] > earliest[at]
+            whole, first = known[later], _select(runs, known[~later])
+            some, at = _find(partly, first.content)
+            hit = gather(first.first[some], first.count[some])[repeated[gather(begin[at], first.count[some])]]
+            size = len(runs.data) + 1
+            removed[done:done + size] += (
+                np.bincount(np.append(hit, runs.first[whole]), minlength=size)
+                - np.bincount(np.append(hit + length, runs.first[whole] + runs.count[whole] + length - 1), minlength=size)
+            ).astype(np.int32)
             done += len(runs.data)
         gone = np.cumsum(removed[:-1]) > 0
         texts = {"doc_id": documents["doc_id"].combine_chunks(), "n_bytes": np.diff(offsets), "removed": [], "kept": []}
@@ -293,14 +407,20 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = document_texts(documents)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    buckets, keep = 4 * blocks, min(64, total.bit_length() + 16)
+    keep = min(64, total.bit_length() + 16)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
     by_block = placed.groupBy("block")
-    hashes = by_block.applyInArrow(_anchor_hashes(length, buckets, keep), "block bigint, bucket int, once binary, often binary, frequent binary")
+    hashes = by_block.applyInArrow(
+        _anchor_hashes(length, blocks, keep), "block bigint, bucket int, once binary, often binary, frequent binary")
     anchors = hashes.groupBy("bucket").applyInArrow(_shared_anchors, "block bigint, anchors binary, frequent binary")
     runs = by_block.cogroup(anchors.groupBy("block")).applyInArrow(
-        _shared_texts(length, buckets, keep),
-        "block bigint, bucket int, content binary, doc binary, size binary, text binary, frequent binary")
-    found = runs.groupBy("bucket").applyInArrow(
-        _factors(length), "block bigint, content binary, size binary, earliest binary, frequent binary")
+        _shared_runs(length, blocks, keep), "block bigint, bucket int, content binary, doc binary, open binary, frequent binary")
+    earliest = runs.groupBy("bucket").applyInArrow(
+        _earliest_runs, "block bigint, frequent binary, content binary, doc binary")
+    first = by_block.cogroup(earliest.groupBy("block")).applyInArrow(
+        _first_texts(length, blocks, keep),
+        "block bigint, bucket int, content binary, part binary, doc binary, size binary, text binary")
+    factors = first.groupBy("bucket").applyInArrow(
+        _factors(length), "block bigint, content binary, count binary, repeated binary")
+    found = earliest.unionByName(factors, allowMissingColumns=True)
     return by_block.cogroup(found.groupBy("block")).applyInArrow(_remove(length, keep), _RESULT)

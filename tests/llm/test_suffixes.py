@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 from documents import documents
 from mercato.llm import suffixes
 from mercato.llm.arrays import unpack
-from mercato.llm.suffixes import remove_repeats
+from mercato.llm.suffixes import previous_factors, remove_repeats
 
 
 def brute_force(rows, length=50):
@@ -46,6 +47,16 @@ def test_equals_brute_force(spark):
     assert got == brute_force(list(zip(ids, texts, strict=True)))
 
 
+def test_factors_equal_comparing_all_suffixes():
+    rng = random.Random(3)
+    data = np.frombuffer("".join(rng.choice("ab") if rng.random() < 0.1 else "a" for _ in range(500)).encode(), np.uint8)
+    starts, docs = np.arange(460), np.array([rng.randrange(40) for _ in range(460)])
+    cut = [data[s:s + 35].tobytes() for s in starts]
+    expected = [any(docs[j] < docs[i] and cut[j] == cut[i] for j in range(460)) for i in range(460)]
+    assert 50 < sum(expected) < 410
+    assert (previous_factors(data, starts, docs, 35) == np.where(expected, 35, 0)).all()
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -58,7 +69,8 @@ def test_a_passage_in_most_documents_is_spread_over_tasks(spark):
     table = pa.table({"doc_id": range(400), "text": texts, "block": [0] * 400})
     hashes = suffixes._anchor_hashes(50, 16, 40)((pa.scalar(0),), table)
     anchors = pa.concat_tables([suffixes._shared_anchors(hashes.slice(i, 1)) for i in range(len(hashes))])
-    sizes = [len(unpack(x)) for x in suffixes._shared_texts(50, 16, 40)(table, anchors)["text"].to_pylist()]
+    runs = suffixes._shared_runs(50, 16, 40)(table, anchors)
+    sizes = [len(unpack(x, "int64")) for x in runs["doc"].to_pylist()]
     assert max(sizes) < 0.15 * sum(sizes)
     found = remove_repeats(documents(spark, texts)).collect()
     assert sorted((r["doc_id"], bytes(r["kept"]), sum(s["end"] - s["start"] for s in r["removed"])) for r in found) == brute_force(
