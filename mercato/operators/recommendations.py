@@ -1,4 +1,4 @@
-"""Products to recommend beside a product, from what was bought together."""
+"""What to recommend beside a product and what to offer customers, from what was bought."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.numeric import ratio_half_up
-from mercato.operators.rfm import EXCLUDED_STATUSES, valid_orders
+from mercato.operators.insights import named_products
+from mercato.operators.reports import best_sellers
+from mercato.operators.rfm import EXCLUDED_STATUSES, PERSON, person_orders, valid_orders
+from mercato.operators.skew import lookup
 from mercato.sources.tables import Tables
 
 
@@ -39,3 +42,23 @@ def companions(t: Tables, k: int = 5, excluded: Sequence[str] = EXCLUDED_STATUSE
     return ranked.join(held, "product_id").select(
         "product_id", "position", "companion_id", "orders_together",
         ratio_half_up("orders_together", "_orders", 4).alias("share"))
+
+
+def category_preferences(t: Tables, grades: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Per grade and category: the persons of the grade who bought it in a valid order, their
+    share of the grade, and that share against the one of all graded persons.
+
+    ``grades`` has ``customer_unique_id`` and ``grade``; the NULL person is left out.  A
+    person counts once per category, however many accounts, orders and lines that takes.
+    """
+    grades = grades.where(F.col(PERSON).isNotNull()).select(PERSON, "grade")
+    orders = person_orders(t, None, known_only=True, excluded=excluded).select("order_id", PERSON)
+    bought = t.items.select("order_id", "product_id").join(orders, "order_id").select(PERSON, "product_id").distinct()
+    buyers = lookup(bought, named_products(t), ["product_id"], best_sellers(t)).select(PERSON, "category").distinct()
+    counts = buyers.join(grades, PERSON).groupBy("grade", "category").agg(F.count(F.lit(1)).alias("buyers"))
+    # A few grades, and a row per grade and category: these windows hold no persons.
+    everyone, in_category = Window.partitionBy(), Window.partitionBy("category")
+    sizes = grades.groupBy("grade").agg(F.count(F.lit(1)).alias("_size")).withColumn("_all", F.sum("_size").over(everyone))
+    share = F.col("buyers") / F.col("_size")
+    return counts.withColumn("_buyers", F.sum("buyers").over(in_category)).join(F.broadcast(sizes), "grade").select(
+        "grade", "category", "buyers", share.alias("share"), (share / (F.col("_buyers") / F.col("_all"))).alias("preference"))

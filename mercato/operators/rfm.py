@@ -173,14 +173,14 @@ def monetary_quartiles(t: Tables, probabilities: Sequence[str] = ("0.25", "0.5",
 
 def score_metrics(metrics: DataFrame, as_of: dt.date | dt.datetime,
                   r_cuts: Sequence[int] = R_CUTS, f_cuts: Sequence[int] = F_CUTS,
-                  m_cuts: Sequence = M_CUTS) -> DataFrame:
-    """Recency in whole elapsed days to ``as_of`` and the three 1..4 scores."""
+                  m_cuts: Sequence = M_CUTS, key: str = PERSON) -> DataFrame:
+    """Recency in whole elapsed days to ``as_of`` and the three 1..4 scores of each ``key``."""
     r_cuts = validate_cuts(r_cuts, "r_cuts")
     f_cuts = validate_cuts(f_cuts, "f_cuts")
     m_cuts = validate_cuts(m_cuts, "m_cuts")
     recency = elapsed_days("last_purchase_ts", ts_literal(as_of)).cast("bigint")
     return (metrics.withColumn("recency_days", recency)
-            .select(PERSON, "recency_days", "frequency", "monetary",
+            .select(key, "recency_days", "frequency", "monetary",
                     falling_score("recency_days", r_cuts).alias("r_score"),
                     rising_score("frequency", f_cuts).alias("f_score"),
                     rising_score("monetary", m_cuts).alias("m_score")))
@@ -199,3 +199,18 @@ def rfm_scores(t: Tables, as_of: dt.date | dt.datetime = SCORING_AS_OF,
     before = as_of if only_before_as_of else None
     metrics = person_metrics(person_orders(t, "value", known_only=False, excluded=excluded, before=before))
     return score_metrics(metrics, as_of, r_cuts, f_cuts, m_cuts)
+
+
+def seller_scores(t: Tables, as_of: dt.date | dt.datetime = SCORING_AS_OF,
+                  excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """Per seller with a line in a valid order: elapsed days since the last sale, orders,
+    item sales without freight, and the scores that persons get for such values.
+
+    Lines are summed per order first, so a large shop's lines don't meet in one task.
+    """
+    per_order = t.items.groupBy("order_id", "seller_id").agg(F.sum("price").alias("_sales"))
+    orders = valid_orders(t.orders, excluded).select("order_id", "order_purchase_timestamp")
+    metrics = per_order.join(orders, "order_id").groupBy("seller_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase_ts"), F.count(F.lit(1)).alias("frequency"),
+        F.sum("_sales").cast("decimal(38,2)").alias("monetary"))
+    return score_metrics(metrics, as_of, key="seller_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import deliveries, segments, sketches
+from mercato.operators import deliveries, demand, segments, sketches
 from mercato.operators.rfm import rfm_scores
 from mercato.sources.tables import load_tables
 
@@ -37,3 +37,8 @@ def rfm_kmeans_segments_quality(spark: SparkSession, root: str) -> DataFrame:
 def late_delivery_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The risk of a late delivery of every order placed since the analysis date."""
     return deliveries.late_delivery_risk(deliveries.delivery_features(load_tables(spark, root)))
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual units of each category in the eight weeks from the analysis date on."""
+    return demand.forecast_demand(demand.weekly_units(load_tables(spark, root)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.operators import history, insights, recommendations, reviews
+from mercato.operators import history, insights, recommendations, retention, reviews, rfm, scoring
+from mercato.session import materialize
 from mercato.sources.tables import load_tables
 
 
@@ -71,3 +72,20 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def review_words(spark: SparkSession, root: str) -> DataFrame:
     """Per word of the review comments: how often it is used and how those reviews score."""
     return reviews.review_words(load_tables(spark, root))
+
+
+def seller_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: last sale, orders and item sales, scored and weighted like customers."""
+    return scoring.weighted_scores(rfm.seller_scores(load_tables(spark, root)))
+
+
+def repurchase_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per number of days: how many customers returned after it and the share still away."""
+    return retention.repurchase_survival(load_tables(spark, root))
+
+
+def grade_category_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer grade and category: its buyers, and how much likelier than customers at large they are."""
+    t = load_tables(spark, root)
+    _, grades = scoring.grade_customers(materialize(rfm.rfm_scores(t)))
+    return recommendations.category_preferences(t, grades)

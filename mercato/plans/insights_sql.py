@@ -235,3 +235,44 @@ SELECT word, count(*) AS review_count, {ratio('sum(review_score)', 'count(*)', 2
        {ratio('count(*) FILTER (review_score <= 2)', 'count(*)', 4)} AS low_score_share
 FROM words GROUP BY word
 """
+
+SELLER_RFM_SQL = with_clean("""
+metrics AS (
+    SELECT i.seller_id, date_sub('day', max(o.order_purchase_timestamp), TIMESTAMP '2018-09-03') AS recency_days,
+           count(DISTINCT o.order_id) AS frequency, sum(i.price) AS monetary
+    FROM items_c i JOIN valid_orders o USING (order_id) GROUP BY i.seller_id
+),
+scored AS (
+    SELECT *, 4 - (recency_days >= 120)::INT - (recency_days >= 240)::INT - (recency_days >= 360)::INT AS r_score,
+           least(frequency, 4) AS f_score, 1 + (monetary >= 65)::INT + (monetary >= 130)::INT + (monetary >= 195)::INT AS m_score
+    FROM metrics
+)""") + """
+SELECT *, CAST(0.22 * r_score + 0.55 * f_score + 0.23 * m_score AS DECIMAL(10,2)) AS total_score FROM scored
+"""
+
+REPURCHASE_SURVIVAL_SQL = with_clean("""
+instants AS (
+    SELECT DISTINCT c.customer_unique_id AS person, o.order_purchase_timestamp AS ts
+    FROM valid_orders o JOIN customers c USING (customer_id) WHERE o.order_purchase_timestamp < TIMESTAMP '2018-09-03'
+),
+following AS (SELECT ts, lead(ts) OVER (PARTITION BY person ORDER BY ts) AS next FROM instants),
+waits AS (SELECT date_sub('day', ts, coalesce(next, TIMESTAMP '2018-09-03')) AS days_away, next IS NOT NULL AS ended FROM following),
+ends AS (SELECT days_away, count(*) AS returned FROM waits WHERE ended GROUP BY days_away),
+risks AS (SELECT *, (SELECT count(*) FROM waits w WHERE w.days_away >= e.days_away) AS at_risk FROM ends e)""") + """
+SELECT days_away, at_risk, returned, product(1 - returned / at_risk) OVER (ORDER BY days_away) AS still_away FROM risks
+"""
+
+GRADE_CATEGORY_PREFERENCES_SQL = with_clean(*_graded_with_derived_weights(), f"""
+persons AS (SELECT customer_unique_id AS person, grade FROM grades WHERE customer_unique_id IS NOT NULL),
+bought AS (
+    SELECT DISTINCT p.person, p.grade, coalesce(n.product_category_name_english, {clean('d.product_category_name')}) AS category
+    FROM valid_orders o JOIN customers c USING (customer_id) JOIN persons p ON p.person = c.customer_unique_id
+    JOIN items_c i USING (order_id) JOIN products d USING (product_id)
+    LEFT JOIN category_names n ON n.product_category_name = {clean('d.product_category_name')}
+),
+shares AS (
+    SELECT grade, category, count(*) AS buyers, count(*) / (SELECT count(*) FROM persons p WHERE p.grade = b.grade) AS share
+    FROM bought b GROUP BY grade, category
+)""") + """
+SELECT *, share / (sum(buyers) OVER (PARTITION BY category) / (SELECT count(*) FROM persons)) AS preference FROM shares
+"""

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import conform, incremental, reconciliation, scoring
+from mercato.operators import conform, incremental, order_facts, reconciliation, scoring
 from mercato.operators.rfm import PERSON, rfm_scores
 from mercato.session import materialize, new_run_folder, path_join, shared_folder
 from mercato.sources.publications import publish, read_published
@@ -196,3 +196,39 @@ def _log_merge(spark: SparkSession, state: str, batches: list[tuple[str, str, st
 def rfm_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Person metrics built by merging monthly order batches into a fresh table."""
     return merge_batches(spark, root, new_run_folder(spark, "rfm_incremental_merge"))
+
+
+def build_order_facts(spark: SparkSession, root: str, folder: str, month: str | None = None) -> None:
+    """Write the order facts to the table in ``folder``: all months, or ``month`` ('yyyy-MM') alone.
+
+    Every build has a folder of its own, stored by month, and is logged once it is
+    complete.  Until then readers see the months as last built.
+    """
+    build = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    order_facts.order_facts(load_tables(spark, root), month).write.partitionBy("month").parquet(
+        path_join(folder, "builds", f"build={build}"))
+    entry = spark.createDataFrame([(build, month)], "build string, month string")
+    entry.coalesce(1).write.mode("append").parquet(path_join(folder, "log"))
+
+
+def read_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month of the order facts in ``folder`` as last built."""
+    whole, alone = None, {}
+    for entry in sorted(spark.read.parquet(path_join(folder, "log")).collect(), key=lambda r: r["build"]):
+        if entry["month"] is None:
+            whole, alone = entry["build"], {}
+        else:
+            alone[entry["month"]] = entry["build"]
+    rows = spark.read.schema(f"{order_facts.SCHEMA}, build string, month string").parquet(path_join(folder, "builds"))
+    current = (F.col("build") == F.lit(whole)) & ~F.col("month").isin(list(alone))
+    for month, build in alone.items():
+        current = F.coalesce(current, F.lit(False)) | ((F.col("build") == build) & (F.col("month") == month))
+    return rows.where(current).select("order_id", "month", *(c for c in rows.columns if c not in ("order_id", "month", "build")))
+
+
+def order_facts_job(spark: SparkSession, root: str, month: str = "2018-08") -> DataFrame:
+    """The wide table of all orders, stored by purchase month, after ``month`` was rebuilt alone."""
+    folder = new_run_folder(spark, "order_facts_job")
+    build_order_facts(spark, root, folder)
+    build_order_facts(spark, root, folder, month)
+    return read_order_facts(spark, folder)

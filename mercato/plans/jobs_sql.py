@@ -81,3 +81,16 @@ SELECT customer_state, grade, count(*) AS customer_count,
        {ratio('count(*)', 'sum(count(*)) OVER (PARTITION BY customer_state)', 4)} AS share
 FROM persons GROUP BY customer_state, grade
 """
+
+ORDER_FACTS_JOB_SQL = with_clean("""
+lines AS (SELECT order_id, count(*) AS units, sum(price) AS sales, sum(freight_value) AS freight FROM items_c GROUP BY 1),
+paid AS (SELECT order_id, sum(payment_value) AS paid FROM payments_c GROUP BY 1),
+scores AS (SELECT order_id, avg(review_score) AS score FROM reviews_c GROUP BY 1)""") + """
+SELECT o.order_id, strftime(o.order_purchase_timestamp, '%Y-%m') AS month, o.order_status, c.customer_unique_id,
+       upper(trim(c.customer_state)) AS customer_state, coalesce(units, 0) AS units, coalesce(sales, 0) AS sales,
+       coalesce(freight, 0) AS freight, coalesce(paid, 0) AS paid, score AS avg_review_score,
+       CASE WHEN o.order_delivered_customer_date >= o.order_purchase_timestamp
+            THEN date_diff('day', o.order_estimated_delivery_date, o.order_delivered_customer_date) END AS delay_days
+FROM orders_c o LEFT JOIN customers c USING (customer_id) LEFT JOIN lines USING (order_id)
+LEFT JOIN paid USING (order_id) LEFT JOIN scores USING (order_id)
+"""
