@@ -43,6 +43,13 @@ _ANNOTATIONS = {"title", "description", "default", "examples", "deprecated", "re
                 "$comment", "$defs", "definitions"}
 _NONE = "cast(array() AS array<string>)"
 
+# JSON text cut into strings, numbers and the rest, and put together with every number in one form
+_TOKENS = r"""'"(?:[^"\\\\]|\\\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'"""
+_SAME_NUMBERS = f"""array_join(transform(regexp_extract_all({{json}}, {_TOKENS}, 0), t -> CASE
+    WHEN NOT t RLIKE '^-?[0-9]' THEN t
+    WHEN abs(try_cast(t AS double)) < 1e37 AND try_cast(t AS double) % 1 = 0 THEN string(try_cast(t AS decimal(38,0)))
+    ELSE string(try_cast(t AS double)) END), '')"""
+
 
 def _quote(value) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else f"{value!r}D"
@@ -137,7 +144,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``tools``, a small table, has ``name`` and ``parameters`` (a JSON schema);
     other columns are ignored.  Sorted by ``level, turn, call_id``, every call of a conversation
     comes after those it needs.  ``message`` is the call with its result in
-    canonical JSON: keys sorted, no white space.
+    canonical JSON: keys sorted, no white space, and numbers of equal value written alike: whole ones
+    below 10**37 as digits, others as the nearest double.
 
     ``errors`` is empty for a valid call.  It names faults of the arguments, a
     missing or repeated result, an id used by several calls and needs that can't
@@ -156,8 +164,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
               .unionByName(calls.where("conv_id IS NULL OR call_id IS NULL"), allowMissingColumns=True))
     checked = _argument_errors(linked.withColumn("parsed", F.try_parse_json("arguments")), tools)
     fault = lambda condition, text: F.when(condition, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
-    return checked.select(
+    message = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("content"), F.col("call_id").alias("id"), F.col("name")))
+    return checked.withColumn("message", message).select(
         "conv_id", "call_id", "turn", "level",
         F.concat("errors", fault(F.col("n_results").isNull(), "no result"), fault(F.col("n_results") > 1, "several results"),
                  fault(F.col("n_calls") > 1, "repeated id"), fault(F.col("level").isNull(), "needs can't be met")).alias("errors"),
-        F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("content"), F.col("call_id").alias("id"), F.col("name"))).alias("message"))
+        F.expr(_SAME_NUMBERS.format(json="message")).alias("message"))

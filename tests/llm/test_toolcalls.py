@@ -59,3 +59,13 @@ def test_nested_arguments_are_validated(spark):
     results = spark.createDataFrame([(1, c[2], "") for c in calls], "conv_id bigint, call_id string, content string")
     found = {r["turn"]: r["errors"] for r in link_tool_calls(spark.createDataFrame(calls, CALLS), results, tools).collect()}
     assert found == dict(enumerate(expected.values())) | {99: ["unsupported not arguments"]}
+
+
+def test_equal_numbers_are_written_alike(spark):
+    texts = ['{"n": 100, "s": "1e2 \\\\"}', '{"n": 1e2, "s": "1e2 \\\\"}', '{"s": "1e2 \\\\", "n": 100.00}',
+             '{"n": [1e7, -0.50, 12345678901234567890, 2.5e-9], "s": "a\\"1.0"}']
+    rows = link(spark, [(1, i, str(i), "free", t, None) for i, t in enumerate(texts)], [(1, str(i), "7.0") for i in range(4)])
+    said = [rows[1, str(i), i]["message"] for i in range(4)]
+    assert said[:3] == ['{"arguments":{"n":100,"s":"1e2 \\\\"},"content":"7.0","id":"%d","name":"free"}' % i for i in range(3)]
+    assert said[3] == ('{"arguments":{"n":[10000000,-0.5,12345678901234567890,2.5E-9],"s":"a\\"1.0"},'
+                       '"content":"7.0","id":"3","name":"free"}')
