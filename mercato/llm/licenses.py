@@ -28,19 +28,31 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Notices by which works usually state their licence, with a label for each.
+# Notices by which works usually state their licence, with a label for each.  A match
+# must hold the words between asterisks, which tell the licence from others.
 NOTICES = {
-    "Released under the MIT License": "mit-notice",
+    "Released under the *MIT* License": "mit-notice",
+    "Released under the *BSD* License": "bsd-notice",
     "Permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-grant",
-    "Licensed under the Apache License Version 2.0": "apache-2.0",
-    "This work is licensed under the GNU General Public License version 3": "gpl-3.0",
+    "Licensed under the *Apache* License Version 2.0": "apache-2.0",
+    "Licensed under the *Eclipse* Public License Version 2.0": "epl-2.0",
+    "This work is licensed under the *GNU* General Public License version 3": "gpl-3.0",
+    "This work is licensed under the GNU *Affero* General Public License version 3": "agpl-3.0",
+    "This work is licensed under the GNU *Lesser* General Public License version 3": "lgpl-3.0",
     "This program is free software you can redistribute it and or modify it under the terms of the "
-    "GNU General Public License": "gpl-grant",
+    "*GNU* General Public License": "gpl-grant",
+    "This program is free software you can redistribute it and or modify it under the terms of the "
+    "GNU *Affero* General Public License": "agpl-grant",
+    "This library is free software you can redistribute it and or modify it under the terms of the "
+    "GNU *Lesser* General Public License": "lgpl-grant",
     "Redistribution and use in source and binary forms with or without modification are permitted": "bsd-grant",
-    "Licensed under CC BY 4.0": "cc-by-4.0",
-    "Licensed under CC BY SA 4.0": "cc-by-sa-4.0",
-    "Licensed under CC BY NC 4.0": "cc-by-nc-4.0",
-    "This Source Code Form is subject to the terms of the Mozilla Public License v 2.0": "mpl-2.0",
+    "Licensed under *CC BY* 4.0": "cc-by-4.0",
+    "Licensed under CC BY *SA* 4.0": "cc-by-sa-4.0",
+    "Licensed under CC BY *NC* 4.0": "cc-by-nc-4.0",
+    "Licensed under CC BY *ND* 4.0": "cc-by-nd-4.0",
+    "Licensed under CC BY *NC SA* 4.0": "cc-by-nc-sa-4.0",
+    "Licensed under CC BY *NC ND* 4.0": "cc-by-nc-nd-4.0",
+    "This Source Code Form is subject to the terms of the *Mozilla* Public License v 2.0": "mpl-2.0",
 }
 
 
@@ -77,7 +89,8 @@ class NoticeIndex:
             words = _hashes(text)
             own = np.array(sorted(set(words), key=lambda h: (frequency.get(h, 0), h)), dtype=np.uint64)
             least = max(1, math.ceil(threshold * len(own) - 1e-9))
-            self.notices.append((label, own, own[:len(own) - least + 1], least, int(len(words) / threshold)))
+            names = np.array([h for part in text.split("*")[1::2] for h in _hashes(part)], dtype=np.uint64)
+            self.notices.append((label, own, own[:len(own) - least + 1], least, int(len(words) / threshold), names))
         self.prefix = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64)] + [n[2] for n in self.notices]))
         self.longest = max([n[4] for n in self.notices], default=0)
 
@@ -88,7 +101,7 @@ class NoticeIndex:
         own (a "CC BY NC" notice also contains the words of "CC BY").
         """
         rare, found = np.flatnonzero(np.isin(words, self.prefix)), []
-        for label, own, prefix, least, width in self.notices:
+        for label, own, prefix, least, width, names in self.notices:
             near = rare[np.isin(words[rare], prefix)]
             at = np.unique((near[:, None] + np.arange(1 - width, width)).clip(0, len(words) - 1))
             at = at[np.isin(words[at], own)]
@@ -103,7 +116,11 @@ class NoticeIndex:
             inside, window = window < len(at), window.clip(max=len(at) - 1)
             inside &= (at[window] < stop[:, None]) & (before[window] < row)
             shared, end = inside.sum(axis=1), at[(window * inside).max(axis=1)] + 1
-            enough, taken = np.flatnonzero(shared >= least), np.zeros(len(words), dtype=bool)
+            matching = shared >= least
+            for name in names:
+                here = at[words[at] == name]
+                matching &= np.searchsorted(here, end) > np.searchsorted(here, at)
+            enough, taken = np.flatnonzero(matching), np.zeros(len(words), dtype=bool)
             for i in enough[np.lexsort((at[enough], (end - at)[enough], -shared[enough]))].tolist():
                 if not taken[at[i]:end[i]].any():
                     taken[at[i]:end[i]] = True
@@ -123,7 +140,8 @@ def license_places(documents: DataFrame, phrases: dict[str, str] = PHRASES, noti
 
     ``phrases`` lists every place of a phrase (label and first word, from 0);
     ``blocks`` every run of words that contains a notice (its label, first word,
-    number of words, share of the notice's words).  ``documents`` needs ``doc_id`` and
+    number of words, share of the notice's words).  Words of a notice between asterisks
+    must be in the run.  ``documents`` needs ``doc_id`` and
     ``text``; other columns are ignored.  A null or empty text has no words and
     no places; repeated documents each get their row.
     """

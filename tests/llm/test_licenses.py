@@ -34,3 +34,22 @@ def test_wrapped_and_neighbouring_notices(spark):
              scattered.replace("binary forms", "x " * 40)]
     got = by_id(license_places(documents(spark, texts)))
     assert [[b["label"] for b in got[i]["blocks"]] for i in range(4)] == [["bsd-grant"], ["mit-notice", "apache-2.0"], ["cc-by-4.0"], []]
+
+
+def test_licences_are_told_from_their_neighbours(spark):
+    expected = {
+        "Released under the BSD License": ["bsd-notice"], "Released under the ISC License": [],
+        "Licensed under the Eclipse Public License, Version 2.0": ["epl-2.0"],
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"], "Licensed under CC BY-ND 4.0": ["cc-by-nd-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"], "Licensed under CC BY-SA 4.0": ["cc-by-sa-4.0"],
+        "This work is licensed under the GNU Affero General Public License version 3": ["agpl-3.0"],
+        "This work is licensed under the GNU Lesser General Public License version 3": ["lgpl-3.0"],
+        "This work is licensed under the GNU General Public License version 3": ["gpl-3.0"]}
+    got = by_id(license_places(documents(spark, list(expected) * 2)))
+    assert [[b["label"] for b in got[i]["blocks"]] for i in range(2 * len(expected))] == [*expected.values()] * 2
+
+
+def test_very_long_text_and_empty_table(spark):
+    got = license_places(documents(spark, ["released " * 200_000 + "under the MIT License"])).first()
+    assert got["n_words"] == 200_004 and [b["label"] for b in got["blocks"]] == ["mit-notice"]
+    assert license_places(documents(spark, [])).collect() == []
