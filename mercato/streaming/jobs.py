@@ -17,13 +17,17 @@ from mercato.functions.cleaning import clean_code
 from mercato.functions.numeric import percent_half_up
 from mercato.functions.timefns import month_label
 from mercato.operators.rfm import EXCLUDED_STATUSES, PERSON, paid_per_order, valid_orders
-from mercato.session import path_join
+from mercato.session import materialize, path_join
 from mercato.sources.schemas import SCHEMAS, TABLE_KEYS
 from mercato.sources.tables import clean_orders, clean_payments, drop_repeats, read_table
 from mercato.streaming.changelog import BATCH, append_changes, read_latest
 
+# Each batch opens the state of all keys and reads the static tables anew, however little it brings:
+# many small files must not mean as many batches.
+FILES_PER_BATCH = 1000
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of ``table`` arriving in ``source``, read with the declared schema in file order."""
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(source))
@@ -63,7 +67,7 @@ def monthly_orders(spark: SparkSession, source: str, state: str, files_per_batch
     return _read_or_empty(spark, log, ["month"], ["month", "order_count"], "month string, order_count bigint")
 
 
-def person_metrics(spark: SparkSession, source: str, root: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def person_metrics(spark: SparkSession, source: str, root: str, state: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per person: last purchase, distinct valid orders with a valued payment and
     their unrounded payment sum, kept current as orders stream in.
 
@@ -71,7 +75,7 @@ def person_metrics(spark: SparkSession, source: str, root: str, state: str, file
     de-duplicated on ``order_id`` before the joins.
     """
     orders = read_stream(spark, source, "shop_orders", files_per_batch)
-    paid = paid_per_order(clean_payments(read_table(spark, root, "order_payments")), "value")
+    paid = materialize(paid_per_order(clean_payments(read_table(spark, root, "order_payments")), "value"))
     accounts = read_table(spark, root, "customers").select("customer_id", PERSON)
     rows = (valid_orders(orders.dropDuplicates(["order_id"]).withColumn("order_status", clean_code("order_status")))
             .join(paid, "order_id", "inner").join(accounts, "customer_id", "left"))
