@@ -88,7 +88,7 @@ def person_metrics(spark: SparkSession, source: str, root: str, state: str, file
                           f"{PERSON} bigint, last_purchase_ts timestamp_ntz, frequency bigint, monetary decimal(38,2)")
 
 
-def review_mix(spark: SparkSession, source: str, root: str, state: str, files_per_batch: int = 1,
+def review_mix(spark: SparkSession, source: str, root: str, state: str, files_per_batch: int = FILES_PER_BATCH,
                excluded=EXCLUDED_STATUSES) -> DataFrame:
     """Monthly ('yy-MM' of the answer) review score mix of valid orders, kept current.
 
@@ -97,7 +97,7 @@ def review_mix(spark: SparkSession, source: str, root: str, state: str, files_pe
     orders per period (after dropping repeated (period, order) pairs).  The
     percentages are formed when the two current tables are read together.
     """
-    valid = valid_orders(clean_orders(read_table(spark, root, "shop_orders")), excluded).select("order_id")
+    valid = materialize(valid_orders(clean_orders(read_table(spark, root, "shop_orders")), excluded).select("order_id"))
     reviews = (read_stream(spark, source, "order_reviews", files_per_batch)
                .dropDuplicates(list(TABLE_KEYS["order_reviews"]))
                .join(valid, "order_id", "left_semi")
