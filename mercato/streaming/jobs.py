@@ -123,7 +123,7 @@ def review_mix(spark: SparkSession, source: str, root: str, state: str, files_pe
 
 
 def daily_category_sales(spark: SparkSession, source: str, root: str, state: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Units and item sales per shipping-deadline day and category (as stored,
     NULL kept), kept current as order lines stream in; unknown products drop."""
     products = read_table(spark, root, "products").select("product_id", F.col("product_category_name").alias("category"))
