@@ -56,7 +56,7 @@ def _read_or_empty(spark: SparkSession, path: str, keys, columns, schema: str) -
         return spark.createDataFrame([], schema)
 
 
-def monthly_orders(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def monthly_orders(spark: SparkSession, source: str, state: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Distinct valid orders per purchase month ('yyyy-MM'), kept current."""
     orders = read_stream(spark, source, "shop_orders", files_per_batch)
     counts = (valid_orders(orders.dropDuplicates(["order_id"]).withColumn("order_status", clean_code("order_status")))
