@@ -138,7 +138,7 @@ def daily_category_sales(spark: SparkSession, source: str, root: str, state: str
                           "day date, category string, units bigint, sales decimal(38,2)")
 
 
-def orders_upsert(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def orders_upsert(spark: SparkSession, source: str, state: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw orders merged, cleaned, into an orders table keyed by ``order_id``.
 
     Each micro-batch: clean the status, keep one row per order id, send rows
