@@ -10,22 +10,33 @@ from mercato.functions.cleaning import clean_code
 from mercato.session import path_join
 from mercato.sources.schemas import SCHEMAS, TABLE_KEYS
 
+PART_BYTES = 8 << 20  # of a stored table; some 400,000 order lines
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` (``<root>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(path_join(root, f"{name}.parquet"))
 
 
+def _parts(df: DataFrame) -> int:
+    """Into how many parts ``df`` goes by its size, or 0 if it is small."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(size // PART_BYTES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if size > PART_BYTES else 0
+
+
 def drop_repeats(df: DataFrame, name: str) -> DataFrame:
     """Keep one row of each group of repeated rows of table ``name``.
 
     Order lines, payments and reviews are first hash-partitioned on
     ``order_id`` alone: that one shuffle serves the de-duplication, the
     per-order roll-ups and the joins to orders, which are all keyed by it.
+    A large table goes into parts by its size: ids compress so well that Spark, which
+    merges parts by their compressed size, would give one task millions of rows.
     """
     keys = list(TABLE_KEYS[name])
     if len(keys) > 1 and keys[0] == "order_id":
-        df = df.repartition("order_id")
+        parts = _parts(df)
+        df = df.repartition(parts, "order_id") if parts else df.repartition("order_id")
     return df.dropDuplicates(keys)
 
 
