@@ -163,12 +163,15 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     once, often = ([_unpack_sorted(r[c]) for r in rows] for c in ("once", "often"))
     values, count = np.unique(np.concatenate(once + often), return_counts=True)
-    shared = np.union1d(values[count > 1], np.concatenate(often))
-    frequent = np.intersect1d(shared, np.concatenate([values[count > FREQUENT]] + [_unpack_sorted(r["frequent"]) for r in rows]))
+    shared, frequent = count > 1, count > FREQUENT
+    shared[np.searchsorted(values, np.concatenate(often))] = True
+    frequent[np.searchsorted(values, np.concatenate([_unpack_sorted(r["frequent"]) for r in rows]))] = True
+    # Each anchor is looked up: comparing every block with all anchors would take the number of blocks times as long.
     held = [np.concatenate(pair) for pair in zip(once, often, strict=True)]
+    at = [np.searchsorted(values, x) for x in held]
     return pa.table({"block": pa.array([r["block"] for r in rows], pa.int64())} | {
-        name: pa.array([_pack_sorted(np.intersect1d(x, wanted)) for x in held], pa.binary())
-        for name, wanted in (("anchors", shared), ("frequent", frequent))})
+        name: pa.array([_pack_sorted(x[wanted[i]]) for x, i in zip(held, at, strict=True)], pa.binary())
+        for name, wanted in (("anchors", shared), ("frequent", shared & frequent))})
 
 
 def _rows(block: int, hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:

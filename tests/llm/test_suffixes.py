@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,18 @@ def test_a_passage_in_most_documents_is_spread_over_tasks(spark):
     found = remove_repeats(documents(spark, texts)).collect()
     assert sorted((r["doc_id"], bytes(r["kept"]), sum(s["end"] - s["start"] for s in r["removed"])) for r in found) == brute_force(
         list(enumerate(texts)))
+
+
+def test_work_on_anchors_grows_with_their_number_not_with_the_blocks():
+    pack = suffixes._pack_sorted
+    anchors = np.random.default_rng(4).integers(0, 1 << 40, 200_000, dtype=np.uint64)
+
+    def seconds(blocks):
+        table = pa.table({"block": range(blocks), "once": [pack(np.unique(x)) for x in np.array_split(anchors, blocks)],
+                          "often": [pack(np.unique(anchors[i::blocks][:20])) for i in range(blocks)],
+                          "frequent": [pack(anchors[:0])] * blocks})
+        start = time.process_time()
+        suffixes._shared_anchors(table)
+        return time.process_time() - start
+
+    assert min(seconds(1_000) for _ in range(3)) < 12 * min(seconds(20) for _ in range(3))
