@@ -11,6 +11,7 @@ from mercato.session import path_join
 from mercato.sources.schemas import SCHEMAS, TABLE_KEYS
 
 PART_BYTES = 8 << 20  # of a stored table; some 400,000 order lines
+UNKNOWN_BYTES = 1 << 50  # Spark takes rows that are not from files, such as a stream's batch, for larger than this
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,35 +20,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _parts(df: DataFrame) -> int:
-    """Into how many parts ``df`` goes by its size, or 0 if it is small."""
+    """Into how many parts ``df`` goes by its size, or 0 if it is small or of unknown size."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(size // PART_BYTES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if size > PART_BYTES else 0
+    if not PART_BYTES < size < UNKNOWN_BYTES:
+        return 0
+    return max(size // PART_BYTES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def drop_repeats(df: DataFrame, name: str) -> DataFrame:
+def drop_repeats(df: DataFrame, name: str, parts: int | None = None) -> DataFrame:
     """Keep one row of each group of repeated rows of table ``name``.
 
-    Order lines, payments and reviews are first hash-partitioned on
+    Orders, their lines, payments and reviews are first hash-partitioned on
     ``order_id`` alone: that one shuffle serves the de-duplication, the
     per-order roll-ups and the joins to orders, which are all keyed by it.
     A large table goes into parts by its size: ids compress so well that Spark, which
     merges parts by their compressed size, would give one task millions of rows.
+    ``parts`` is their number where tables are to be joined: then it must be the same for all.
     """
     keys = list(TABLE_KEYS[name])
-    if len(keys) > 1 and keys[0] == "order_id":
-        parts = _parts(df)
-        df = df.repartition(parts, "order_id") if parts else df.repartition("order_id")
+    if keys[0] == "order_id":
+        parts = _parts(df) if parts is None else parts
+        if parts:
+            df = df.repartition(parts, "order_id")
+        elif len(keys) > 1:
+            df = df.repartition("order_id")
     return df.dropDuplicates(keys)
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, parts: int | None = None) -> DataFrame:
     """Orders once each, with the status trimmed and lower-cased."""
-    return drop_repeats(raw, "shop_orders").withColumn("order_status", clean_code("order_status"))
+    return drop_repeats(raw, "shop_orders", parts).withColumn("order_status", clean_code("order_status"))
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
+def clean_payments(raw: DataFrame, parts: int | None = None) -> DataFrame:
     """Payments once each, with the payment type trimmed and lower-cased."""
-    return drop_repeats(raw, "order_payments").withColumn("payment_type", clean_code("payment_type"))
+    return drop_repeats(raw, "order_payments", parts).withColumn("payment_type", clean_code("payment_type"))
 
 
 @dataclass(frozen=True)
@@ -98,12 +105,14 @@ def tables_from_frames(customers: DataFrame, orders: DataFrame, items: DataFrame
 
 
 def _clean(raw: dict[str, DataFrame]) -> Tables:
+    # By the largest of them: with numbers of their own, joins would shuffle the others again.
+    parts = max(_parts(raw[name]) for name in ("shop_orders", "order_items", "order_payments", "order_reviews"))
     return Tables(
         customers=raw["customers"],
-        orders=clean_orders(raw["shop_orders"]),
-        items=drop_repeats(raw["order_items"], "order_items"),
-        payments=clean_payments(raw["order_payments"]),
-        reviews=drop_repeats(raw["order_reviews"], "order_reviews"),
+        orders=clean_orders(raw["shop_orders"], parts),
+        items=drop_repeats(raw["order_items"], "order_items", parts),
+        payments=clean_payments(raw["order_payments"], parts),
+        reviews=drop_repeats(raw["order_reviews"], "order_reviews", parts),
         products=raw["products"],
         sellers=raw["sellers"],
         category_names=raw["category_names"],

@@ -1,5 +1,5 @@
 from mercato.sources import tables
-from mercato.sources.schemas import SCHEMAS
+from mercato.sources.schemas import SCHEMAS, TABLE_KEYS
 
 
 def test_large_tables_go_into_parts_by_their_size(spark, tmp_path, monkeypatch):
@@ -13,3 +13,16 @@ def test_large_tables_go_into_parts_by_their_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PART_BYTES", 500)
     assert read().rdd.getNumPartitions() > 8
     assert read().count() == 500
+
+
+def test_tables_keyed_by_order_go_into_equally_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PART_BYTES", 500)
+    made = {name: spark.range(1000).selectExpr(*[
+        f"cast({'id' if f.name in TABLE_KEYS[name] else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields])
+        for name, schema in SCHEMAS.items()}
+    t = tables.tables_from_frames(*(made[name] for name in (
+        "customers", "shop_orders", "order_items", "order_payments", "order_reviews", "products", "sellers", "category_names")))
+    keyed = (t.orders, t.items, t.payments, t.reviews)
+    parts = {df.rdd.getNumPartitions() for df in keyed}
+    assert len(parts) == 1 and parts.pop() > 8
+    assert {df.count() for df in keyed} == {1000}
