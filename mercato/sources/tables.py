@@ -77,6 +77,7 @@ class Tables:
     sellers: DataFrame
     category_names: DataFrame
     raw: dict[str, DataFrame]
+    parts: int  # of each table that is keyed by order, or 0 if these are small
 
     def orders_where(self, condition: Column) -> DataFrame:
         """The cleaned orders that meet a condition on stored columns.
@@ -84,11 +85,11 @@ class Tables:
         Copies of an order are equal, so they can be filtered before they are
         dropped; the condition then reaches the scan and the rest isn't shuffled.
         """
-        return clean_orders(self.raw["shop_orders"].where(condition))
+        return clean_orders(self.raw["shop_orders"].where(condition), self.parts)
 
     def reviews_where(self, condition: Column) -> DataFrame:
         """The reviews that meet ``condition``, filtered before repeats are dropped as orders are."""
-        return drop_repeats(self.raw["order_reviews"].where(condition), "order_reviews")
+        return drop_repeats(self.raw["order_reviews"].where(condition), "order_reviews", self.parts)
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
@@ -117,4 +118,5 @@ def _clean(raw: dict[str, DataFrame]) -> Tables:
         sellers=raw["sellers"],
         category_names=raw["category_names"],
         raw=raw,
+        parts=parts,
     )

@@ -1,5 +1,6 @@
 from mercato.sources import tables
 from mercato.sources.schemas import SCHEMAS, TABLE_KEYS
+from pyspark.sql import functions as F
 
 
 def test_large_tables_go_into_parts_by_their_size(spark, tmp_path, monkeypatch):
@@ -22,7 +23,8 @@ def test_tables_keyed_by_order_go_into_equally_many_parts(spark, monkeypatch):
         for name, schema in SCHEMAS.items()}
     t = tables.tables_from_frames(*(made[name] for name in (
         "customers", "shop_orders", "order_items", "order_payments", "order_reviews", "products", "sellers", "category_names")))
-    keyed = (t.orders, t.items, t.payments, t.reviews)
+    some = F.lit(True)
+    keyed = (t.orders, t.items, t.payments, t.reviews, t.orders_where(some), t.reviews_where(some))
     parts = {df.rdd.getNumPartitions() for df in keyed}
     assert len(parts) == 1 and parts.pop() > 8
     assert {df.count() for df in keyed} == {1000}
