@@ -2,6 +2,7 @@ import random
 
 import pytest
 from documents import by_id, documents
+from mercato.llm import lines
 from mercato.llm.lines import MOST_COMPARED, drop_repeated_lines, repeated_lines
 
 
@@ -84,6 +85,28 @@ def test_similar_lines_among_many_of_one_template(spark, monkeypatch, most):
     assert {i: r["removed"] for i, r in rows.items()} == expected_removals(texts)
 
 
+def test_variants_of_one_template_are_not_all_compared(spark, monkeypatch):
+    compared, verified = [], lines._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(lines, "_verified", counted)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    template, texts = [word() for _ in range(50)], []
+    for _ in range(200):  # each with too many words of its own to be similar to another
+        words = list(template)
+        for i in rng.sample(range(50), 6):
+            words[i] = word()
+        texts.append(" ".join(words))
+    texts += [text[:-1] + "." for text in texts[:20]]
+    rows = by_id(repeated_lines(documents(spark, texts)))
+    assert {i: r["removed"] for i, r in rows.items()} == expected_removals(texts)
+    assert sum(compared) < 20 * len(texts), compared
+
+
 def test_blank_lines_stay_with_any_line_end(spark):
     texts = ["one line\r\n\r\ntwo lines\r\n\r\nmore", "\t\r\n \x0b\r\nother text\r\n\t\r\nand more"]
     rows = by_id(repeated_lines(documents(spark, texts)))
