category_growth: work out the payments of each order once

Symptom: category_growth spent most of its CPU time on joins by order that it had already done.
Evidence: The payments of each order were used in three joins, and Spark worked them out anew for each: the plan had 10 sort-merge joins and 18 exchanges, and one stage took over half of the time.
Fix: Join payments with orders once and attach the categories in a single left join; order lines are filtered by the orders alone.
Effect: at 1 GB of input CPU 641 -> 412 s, shuffle 0.75 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.44 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 802 -> 456 MB; at 6 GB of input CPU 2170 -> 1354 s, shuffle 4.50 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.63 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 919 -> 805 MB; with hot keys, at 1 GB of input CPU 630 -> 449 s, shuffle 0.74 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.43 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 802 -> 456 MB.

@@ -170,26 +170,23 @@ def category_growth(t: Tables, base_year: int = 2017, compare_year: int = 2018,
     of valid orders of the two years that have a payment: tuple counts and
     payment sums per year, growth rates (2 dp), and the k smallest total counts.
 
-    An order's categories (NULL for orders without lines or with unknown
-    products) and its distinct payment values are reduced per order first, so
-    the tuples are counted without ever being listed.
+    An order's distinct payment values are reduced to a count and a sum before
+    they meet its categories (NULL for orders without lines or with unknown
+    products), so the tuples are counted without ever being listed.
     """
     first, last = min(base_year, compare_year), max(base_year, compare_year)
     orders = (valid_orders(t.orders_where(in_years("order_purchase_timestamp", first, last)), excluded)
               .select("order_id", F.year("order_purchase_timestamp").alias("_year")))
-    values = (t.payments.join(orders.select("order_id"), "order_id", "left_semi")
-              .groupBy("order_id", "payment_value").agg(F.lit(1).alias("_one")))
-    per_order = (values.groupBy("order_id")
-                 .agg(F.count(F.lit(1)).alias("n_values"), F.sum("payment_value").alias("value_sum"))
-                 .join(orders, "order_id"))
-    lines = t.items.select("order_id", "product_id").join(per_order.select("order_id"), "order_id", "left_semi")
+    per_order = (t.payments.join(orders, "order_id")
+                 .groupBy("order_id", "_year", "payment_value").agg(F.lit(1).alias("_one"))
+                 .groupBy("order_id", "_year")
+                 .agg(F.count(F.lit(1)).alias("n_values"), F.sum("payment_value").alias("value_sum")))
+    # Lines are filtered by the orders alone: with per_order, Spark would work out the payments again.
+    lines = t.items.select("order_id", "product_id").join(orders, "order_id", "left_semi")
     categories = (lookup(lines, t.products.select("product_id", "product_category_name"), ["product_id"],
                          best_sellers(t), "left")
                   .select("order_id", F.col("product_category_name").alias("category")))
-    order_categories = (per_order.select("order_id")
-                        .join(categories, "order_id", "left")
-                        .groupBy("order_id", "category").agg(F.lit(1).alias("_one")))
-    tuples = order_categories.join(per_order, "order_id")
+    tuples = per_order.join(categories, "order_id", "left").dropDuplicates(["order_id", "category"])
     is_base, is_compare = F.col("_year") == base_year, F.col("_year") == compare_year
     grown = tuples.groupBy("category").agg(
         F.sum(F.when(is_base, F.col("n_values")).otherwise(0)).cast("bigint").alias("base_count"),
