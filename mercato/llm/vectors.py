op8_vector_join: work on whole arrays of vectors instead of single ones

Symptom: Most of the CPU time of the vector join went into its Python workers, not into comparing vectors.
Evidence: A profile showed that scaling vectors to length one ran a loop per vector, that each pair of chunks turned its tree levels and vectors into Python lists and split every tree node into its own array, and that close nodes were looked up with a two-dimensional nonzero.
Fix: Scale all vectors of one length together, read levels and vectors as arrays, look close nodes up in one dimension, and take out the rows of only those nodes. Vectors, links and groups are the same to the last bit.
Effect: at 0.6 GB of input CPU 258 -> 265 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 5801 -> 3593 s, shuffle 62.30 -> 62.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 180 -> 216 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 257 -> 248 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -10,8 +10,11 @@ in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +34,24 @@ _SLACK = 1e-5  # more than the rounding error of distances in single precision
 
 def _unit_vectors(batch: pa.RecordBatch) -> dict:
     """Vectors of length one as packed doubles; null where there is no direction."""
-    units = []
-    for row in batch.column(1).to_pylist():
-        x = np.array([np.nan] if not row or None in row else row, dtype=np.float64)
-        top = np.abs(x).max()
-        x = x / top if np.isfinite(top) and top > 0 else None
-        units.append(None if x is None else (x / np.sqrt(x @ x)).tobytes())
+    sizes = np.asarray(pc.list_value_length(batch.column(1)).fill_null(0))
+    numbers = np.asarray(batch.column(1).flatten(), dtype=np.float64)  # a null in a vector becomes NaN
+    starts = np.cumsum(sizes) - sizes
+    units = [None] * len(batch)
+    for n in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == n)
+        x = numbers[starts[rows][:, None] + np.arange(n)]
+        top = np.abs(x).max(axis=1)
+        usable = np.isfinite(top) & (top > 0)
+        x = x[usable] / top[usable, None]
+        x /= np.sqrt(x[:, None, :] @ x[:, :, None])[:, 0]
+        for row, unit in zip(rows[usable].tolist(), x, strict=True):
+            units[row] = unit.tobytes()
     return {"vec_id": batch.column(0), "unit": units}
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, dimensions: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(-1, dimensions)
+    return np.frombuffer(b"".join(np.asarray(column)), dtype=np.float64).reshape(-1, dimensions)
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
@@ -91,6 +101,12 @@ def _nodes(x: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return node, centre, radius
 
 
+def _members(own: np.ndarray, node: np.ndarray) -> Callable[[int], np.ndarray]:
+    """The rows of ``own`` in a given node, in their order."""
+    rows, ends = own[np.argsort(node, kind="stable")], np.cumsum(np.bincount(node)).tolist()
+    return lambda k: rows[ends[k - 1] if k else 0:ends[k]]
+
+
 def close_blocks(a: np.ndarray, b: np.ndarray, tree_a: np.ndarray, tree_b: np.ndarray, reach: float):
     """Rows of ``a`` and of ``b`` in each pair of finest nodes that may hold vectors within ``reach``."""
     rows_a, rows_b = np.arange(len(a)), np.arange(len(b))
@@ -105,15 +121,14 @@ def close_blocks(a: np.ndarray, b: np.ndarray, tree_a: np.ndarray, tree_b: np.nd
             node_b, centre_b, radius_b = _nodes(b[own_b], tree_b[own_b, level])
             near = a[own_a][centre_a].astype(np.float32) @ b[own_b][centre_b].astype(np.float32).T
             far = np.minimum(2, radius_a + radius_b.max() + reach + _SLACK)
-            i, j = np.nonzero(near >= (1 - far * far / 2 - _SLACK)[:, None])
+            # Few pairs are left of very many: these are found much faster in one dimension than in two.
+            i, j = np.divmod(np.flatnonzero(near >= (1 - far * far / 2 - _SLACK)[:, None]), near.shape[1])
             keep = _distance(near[i, j]) <= radius_a[i] + radius_b[j] + reach + 1e-2
             if keep.sum() > len(own_a) + len(own_b):  # hardly anything can be dropped here
                 found.append((own_a, own_b))
                 continue
-            order_a, order_b = np.argsort(node_a, kind="stable"), np.argsort(node_b, kind="stable")
-            edge_a, edge_b = np.cumsum(np.bincount(node_a))[:-1], np.cumsum(np.bincount(node_b))[:-1]
-            parts_a, parts_b = np.split(own_a[order_a], edge_a), np.split(own_b[order_b], edge_b)
-            found += [(parts_a[p], parts_b[q]) for p, q in zip(i[keep].tolist(), j[keep].tolist(), strict=True)]
+            parts_a, parts_b = _members(own_a, node_a), _members(own_b, node_b)
+            found += [(parts_a(p), parts_b(q)) for p, q in zip(i[keep].tolist(), j[keep].tolist(), strict=True)]
         todo = found
     return done + todo
 
@@ -127,7 +142,7 @@ def _compare(threshold: float, dimensions: int):
         sides = []
         for chunk in (i, j):
             part = table.filter(pa.array(own == chunk))
-            levels = np.array(part["levels"].to_pylist(), dtype=np.int64).reshape(-1, len(RADII))
+            levels = np.asarray(part["levels"].combine_chunks().flatten()).reshape(-1, len(RADII))
             sides.append((np.asarray(part["vec_id"].combine_chunks()), _matrix(part["unit"], dimensions), levels))
         (ids_a, a, tree_a), (ids_b, b, tree_b) = sides
         found = {"vec_id": [], "links": [], "root": []}

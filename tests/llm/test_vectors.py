@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from mercato.llm import vectors
 
 
@@ -47,3 +48,15 @@ def test_levels_are_nested_and_cover():
     for k, radius in enumerate(vectors.RADII):
         assert (np.linalg.norm(x - x[levels[:, k]], axis=1) <= radius + 1e-3).all()
         assert set(levels[:, k - 1] if k else ()) <= set(levels[:, k])
+
+
+def test_units_of_vectors_of_several_lengths():
+    rng = np.random.default_rng(6)
+    rows = [rng.normal(size=n).tolist() for n in (5, 1, 64, 5, 64, 300)]
+    odd = [None, [], [0.0, 0.0], [None, 1.0], [float("nan"), 1.0], [float("-inf")]]
+    mixed = [r for pair in zip(odd, rows, strict=True) for r in pair]
+    batch = pa.record_batch({"vec_id": pa.array(range(12)), "embedding": pa.array(mixed, pa.list_(pa.float64()))})
+    scaled = [np.array(r) / np.abs(r).max() for r in rows]
+    expected = [u for x in scaled for u in (None, (x / np.sqrt(x @ x)).tobytes())]
+    assert vectors._unit_vectors(batch)["unit"] == expected
+    assert vectors._unit_vectors(batch.slice(3, 5))["unit"] == expected[3:8]
